@@ -29,23 +29,36 @@ def latest_rows(staging: DataFrame) -> DataFrame:
                            "loads")
 
 
+def snapshot_changes(staging: DataFrame) -> DataFrame:
+    """Snapshot rows for ``staging`` rows (typically those of new loads): per book the
+    latest row and ``load_times``, the set of load times carrying it."""
+    rest = [c for c in SNAPSHOT_COLUMNS if c not in ("title", "upc")]
+    return (staging.filter(F.col("upc").isNotNull()).groupBy("title", "upc")
+            .agg(F.max_by(F.struct(*rest), F.struct("created_at", "id")).alias("__row"),
+                 F.array_sort(F.collect_set("created_at")).alias("load_times"))
+            .select("title", "upc", *[F.col(f"__row.{c}").alias(c) for c in rest],
+                    "load_times"))
+
+
 def merge_snapshot(current: DataFrame, changes: DataFrame) -> DataFrame:
-    """Upsert: ``changes`` (snapshot rows of new loads) replace ``current`` rows of the
-    same book when they are newer; ``loads`` add up. Books not in ``changes`` stay."""
+    """Upsert ``changes`` into ``current`` (both from ``snapshot_changes``): a book's row
+    is replaced only by a later one (load time, then id), so backfilled rows with an old
+    load time never win; load-time sets are unioned. Books without changes stay as is."""
     rest = [c for c in SNAPSHOT_COLUMNS if c not in ("title", "upc")]
     a = current.select("title", "upc", F.struct(*rest).alias("__old"),
-                       F.col("loads").alias("__old_loads"))
+                       F.col("load_times").alias("__old_t"))
     b = changes.select("title", "upc", F.struct(*rest).alias("__new"),
-                       F.col("loads").alias("__new_loads"))
+                       F.col("load_times").alias("__new_t"))
     merged = a.join(b, ["title", "upc"], "full_outer")
-    newer = (F.col("__old").isNull() | (F.col("__new").isNotNull() & (
-        (F.col("__new.created_at") > F.col("__old.created_at"))
-        | ((F.col("__new.created_at") == F.col("__old.created_at"))
-           & (F.col("__new.id") > F.col("__old.id"))))))
+    newer = F.col("__old").isNull() | (
+        F.col("__new").isNotNull()
+        & (F.struct(F.col("__new.created_at"), F.col("__new.id"))
+           > F.struct(F.col("__old.created_at"), F.col("__old.id"))))
     row = F.when(newer, F.col("__new")).otherwise(F.col("__old"))
-    loads = F.coalesce(F.col("__old_loads"), F.lit(0)) + F.coalesce(F.col("__new_loads"), F.lit(0))
+    times = F.array_sort(F.array_union(F.coalesce("__old_t", F.array()),
+                                       F.coalesce("__new_t", F.array())))
     return merged.select("title", "upc", *[row[c].alias(c) for c in rest],
-                         loads.cast("long").alias("loads"))
+                         times.alias("load_times"))
 
 
 def price_changes(staging: DataFrame) -> DataFrame:
