@@ -103,7 +103,12 @@ def counting_pages(pages: DataFrame) -> DataFrame:
     Several operators consume this; materialize it once (``cut_lineage``) before
     building more than one of them on it.
     """
-    return _latest_first(read_fetches(pages)).select(
+    return counting_pages_from_readings(read_fetches(pages))
+
+
+def counting_pages_from_readings(readings: DataFrame) -> DataFrame:
+    """The counting row per (crawl_id, url) among readings of stored fetches."""
+    return _latest_first(readings).select(
         "crawl_id", "url", "status", "fetched_at", "kind", "page_no", "listing", "detail",
         "rejected_html", "fetches")
 
