@@ -45,12 +45,19 @@ def round_cents_exact(x: Column) -> Column:
     decides the direction when the rounded product sits exactly on a half cent. This
     is how correctly-rounded decimal formatting (and Python's ``round``) behaves, unlike
     Spark's ``round``/``bround``, which round the shortest decimal text.
+
+    ``x`` is referenced several times: pass a column reference, not a large expression
+    (``round_cents_columns`` stages this for whole DataFrames).
     """
     y = x * F.lit(100.0)
     c = x * F.lit(_SPLITTER)
     hi = c - (c - x)
     lo = x - hi
     err = (hi * F.lit(100.0) - y) + lo * F.lit(100.0)
+    return _cents_from(x, y, err)
+
+
+def _cents_from(x: Column, y: Column, err: Column) -> Column:
     floor_y = F.floor(y).cast("double")
     half = (y - floor_y) == F.lit(0.5)
     cents = (F.when(half & (err > 0), floor_y + F.lit(1.0))
@@ -60,6 +67,52 @@ def round_cents_exact(x: Column) -> Column:
         F.abs(y) >= F.lit(_EXACT_INTEGERS), y / F.lit(100.0)).otherwise(cents / F.lit(100.0))
 
 
+def round_cents_columns(df, columns: dict[str, str]):
+    """``round_cents_exact`` as successive projections: ``{output: input}`` columns.
+
+    Each step references only columns of the step before, so no large expression is
+    copied into the generated code more than once.
+    """
+    tmp = {o: (f"__y_{o}", f"__c_{o}", f"__hi_{o}", f"__e_{o}") for o in columns}
+    df = df.withColumns({name: F.col(src) * F.lit(f) for o, src in columns.items()
+                         for name, f in ((tmp[o][0], 100.0), (tmp[o][1], _SPLITTER))})
+    df = df.withColumns({tmp[o][2]: F.col(tmp[o][1]) - (F.col(tmp[o][1]) - F.col(src))
+                         for o, src in columns.items()})
+    df = df.withColumns({tmp[o][3]: (F.col(tmp[o][2]) * F.lit(100.0) - F.col(tmp[o][0]))
+                         + (F.col(src) - F.col(tmp[o][2])) * F.lit(100.0)
+                         for o, src in columns.items()})
+    df = df.withColumns({o: _cents_from(F.col(src), F.col(tmp[o][0]), F.col(tmp[o][3]))
+                         for o, src in columns.items()})
+    return df.drop(*[t for names in tmp.values() for t in names])
+
+
+def with_pounds(df, columns, usd_rate: float = USD_TO_GBP, suffix: str = ""):
+    """Convert money text columns to pounds (see ``to_pounds``) in staged projections.
+
+    Each column ``c`` becomes ``c + suffix`` (replacing ``c`` when ``suffix`` is empty).
+    """
+    cols = list(columns)
+    t = {c: f"__t_{c}" for c in cols}
+    k = {c: f"__k_{c}" for c in cols}
+    r = {c: f"__r_{c}" for c in cols}
+    v = {c: f"__v_{c}" for c in cols}
+    x = {c: f"__x_{c}" for c in cols}
+    g = {c: f"__g_{c}" for c in cols}
+    df = df.withColumns({t[c]: clean_money_text(c) for c in cols})
+    df = df.withColumns({k[c]: F.when(F.col(t[c]).startswith(POUND), F.lit(POUND))
+                         .when(F.col(t[c]).startswith(DOLLAR), F.lit(DOLLAR)) for c in cols})
+    df = df.withColumns({r[c]: strip_text(F.replace(F.col(t[c]), F.col(k[c]), F.lit("")))
+                         for c in cols})
+    df = df.withColumns({v[c]: F.when(F.col(k[c]).isNotNull() & F.col(r[c]).rlike(NUMBER_GRAMMAR),
+                                      F.col(r[c]).try_cast("double")) for c in cols})
+    df = df.withColumns({x[c]: F.when(F.col(k[c]) == DOLLAR, F.col(v[c]) * F.lit(float(usd_rate)))
+                         for c in cols})
+    df = round_cents_columns(df, {g[c]: x[c] for c in cols})
+    df = df.withColumns({c + suffix: F.when(F.col(k[c]) == POUND, F.col(v[c]))
+                         .when(F.col(k[c]) == DOLLAR, F.col(g[c])) for c in cols})
+    return df.drop(*[m[c] for m in (t, k, r, v, x, g) for c in cols])
+
+
 def money_form(c: Column | str) -> Column:
     """Classify a money text: null, empty, mojibake_pound, pound, dollar or other."""
     text = _col(c)

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quire.functions.money import (clean_money_text, dollar_amount, money_form,
-                                   round_cents_exact, to_pounds, USD_TO_GBP)
+from quire.functions.money import (USD_TO_GBP, clean_money_text, dollar_amount, money_form,
+                                   round_cents_columns, with_pounds)
 from quire.functions.text import availability_label, in_stock, rating_number, url_host
 from quire.jobs import sqltext as q
 from quire.operators import cleaning as ops
@@ -51,7 +51,8 @@ NORMALIZE_PRICES_SQL = ("SELECT page_no, card_pos, "
 def unparseable_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Money texts that convert to NULL, per column, with their frequency."""
     long = _money_long(_scraped(spark, tables_dir).select(*MONEY_COLUMNS), ())
-    return (long.filter(F.col("raw_text").isNotNull() & to_pounds("raw_text").isNull())
+    valued = with_pounds(long, ["raw_text"], suffix="_gbp")
+    return (valued.filter(F.col("raw_text").isNotNull() & F.col("raw_text_gbp").isNull())
             .groupBy("column_name", "raw_text").agg(F.count(F.lit(1)).alias("occurrences")))
 
 
@@ -68,9 +69,10 @@ def usd_price_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
     texts = (long.select(clean_money_text("raw_text").alias("usd_text"))
              .filter(F.col("usd_text").startswith("$"))
              .groupBy("usd_text").agg(F.count(F.lit(1)).alias("occurrences")))
-    usd = dollar_amount("usd_text")
-    return texts.select("usd_text", usd.alias("usd"),
-                        round_cents_exact(usd * F.lit(USD_TO_GBP)).alias("gbp"), "occurrences")
+    amounts = texts.withColumn("usd", dollar_amount("usd_text")).withColumn(
+        "__product", F.col("usd") * F.lit(USD_TO_GBP))
+    return round_cents_columns(amounts, {"gbp": "__product"}).select(
+        "usd_text", "usd", "gbp", "occurrences")
 
 
 USD_PRICE_CONVERSION_SQL = f"""
@@ -85,10 +87,10 @@ FROM t WHERE starts_with(usd_text, '$') GROUP BY usd_text"""
 def price_currency_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per site and money column: how often each currency form occurs and parses."""
     df = _scraped(spark, tables_dir).select(url_host("book_url").alias("host"), *MONEY_COLUMNS)
-    long = _money_long(df, ("host",))
+    long = with_pounds(_money_long(df, ("host",)), ["raw_text"], suffix="_gbp")
     return (long.groupBy("host", "column_name", money_form("raw_text").alias("form"))
             .agg(F.count(F.lit(1)).alias("occurrences"),
-                 F.count(to_pounds("raw_text")).alias("parsed")))
+                 F.count("raw_text_gbp").alias("parsed")))
 
 
 def _form_sql(x: str) -> str:

@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quire.functions.money import USD_TO_GBP, to_pounds, to_stored_money, too_large_for_storage
+from quire.functions.money import USD_TO_GBP, to_stored_money, too_large_for_storage, with_pounds
 from quire.functions.text import coerce_quantity, in_stock, rating_number
 from quire.schemas import CLEAN_RECORD, MONEY_COLUMNS, RECORD_FIELDS
 
@@ -54,7 +54,7 @@ def dedup_records(records: DataFrame, keys: tuple[str, ...] = RECORD_FIELDS,
 def normalize_prices(df: DataFrame, columns: tuple[str, ...] = MONEY_COLUMNS,
                      usd_rate: float = USD_TO_GBP) -> DataFrame:
     """Replace each money text column with its value in pounds (double or NULL)."""
-    return df.withColumns({c: to_pounds(c, usd_rate) for c in columns})
+    return with_pounds(df, columns, usd_rate)
 
 
 def drop_untitled(df: DataFrame) -> DataFrame:
