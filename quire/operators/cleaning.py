@@ -153,22 +153,30 @@ def fill_defaults(df: DataFrame) -> DataFrame:
 
 
 def imputed_records(records: DataFrame, usd_rate: float = USD_TO_GBP,
-                    group: tuple[str, ...] = ()) -> DataFrame:
+                    group: tuple[str, ...] = (), null_group: str = "keep") -> DataFrame:
     """Steps 1-4: deduplicated, converted, titled rows with category means filled in.
 
     ``group`` adds keys (such as ``crawl_id``) that split the input into independent
-    batches: dedup and means then never look across batches.
+    batches: dedup and means then never look across batches. ``null_group="erase"``
+    reproduces the original job, where rows without a category lost all four prices
+    (their group was left out of the per-category fill); the default keeps them.
     """
     deduped = dedup_records(records, extra_group=group).drop("copies")
     titled = drop_untitled(normalize_prices(deduped, usd_rate=usd_rate))
-    return impute_category_means(titled, group=(*group, "category"))
+    imputed = impute_category_means(titled, group=(*group, "category"))
+    if null_group == "erase":
+        imputed = imputed.withColumns({
+            c: F.when(F.col("category").isNotNull(), F.col(c)) for c in MONEY_COLUMNS})
+    elif null_group != "keep":
+        raise ValueError("null_group must be 'keep' or 'erase'")
+    return imputed
 
 
 def clean_records(records: DataFrame, usd_rate: float = USD_TO_GBP,
                   tolerance: float = PRICE_TOLERANCE, group: tuple[str, ...] = (),
-                  with_flags: bool = False) -> DataFrame:
+                  with_flags: bool = False, null_group: str = "keep") -> DataFrame:
     """The whole cleaning job: scraped records to clean records (steps 1-6)."""
-    imputed = imputed_records(records, usd_rate, group)
+    imputed = imputed_records(records, usd_rate, group, null_group)
     coded = apply_codes_and_defaults(imputed)
     if with_flags:
         coded = flag_price_violations(coded, tolerance)

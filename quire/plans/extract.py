@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
@@ -14,9 +13,6 @@ from quire.operators.cleaning import clean_records
 from quire.operators.constraints import staging_rule_violations
 from quire.session import cut_lineage
 
-log = logging.getLogger("quire.extract")
-
-
 @dataclass
 class Extraction:
     """What one extraction run produces: records, the set-aside input, per-crawl counts."""
@@ -27,17 +23,31 @@ class Extraction:
     summary: DataFrame
 
 
-def extract(pages: DataFrame, materialize: bool = True) -> Extraction:
+class MalformedInput(ValueError):
+    """Raised under ``on_error="fail"`` when a card or detail page cannot be read."""
+
+
+def extract(pages: DataFrame, materialize: bool = True, on_error: str = "set_aside"
+            ) -> Extraction:
     """Read every crawl's pages once and derive records, rejects and the crawl summary.
 
     ``pages`` must carry the page-store schema (read it with ``read_table``). The
-    readings are checkpointed so the three results share one reading pass.
+    readings are checkpointed so the three results share one reading pass. Malformed
+    cards and detail pages are set aside with a reason; ``on_error="fail"`` raises
+    instead, as the original job did on the first unreadable page.
     """
     counting = ops.counting_pages(pages)
     if materialize:
         counting = cut_lineage(counting)
+    rejects = ops.rejects(counting)
+    if on_error == "fail":
+        first = rejects.select("crawl_id", "url", "kind", "reason").limit(1).collect()
+        if first:
+            raise MalformedInput(f"unreadable page: {first[0].asDict()}")
+    elif on_error != "set_aside":
+        raise ValueError("on_error must be 'set_aside' or 'fail'")
     records = ops.records(counting)
-    return Extraction(counting, records, ops.rejects(counting), crawl_summary(pages, counting))
+    return Extraction(counting, records, rejects, crawl_summary(pages, counting))
 
 
 def crawl_summary(pages: DataFrame, counting: DataFrame) -> DataFrame:
@@ -67,12 +77,6 @@ def crawl_summary(pages: DataFrame, counting: DataFrame) -> DataFrame:
                                     for n in counts], "first_fetch", "last_fetch")
 
 
-def log_summary(summary: DataFrame) -> None:
-    """Log one line per crawl (the summary is one small row per crawl)."""
-    for row in summary.orderBy("crawl_id").toLocalIterator():
-        log.info("crawl %s: %s", row.crawl_id, row.asDict())
-
-
 def crawl_hosts(pages: DataFrame) -> DataFrame:
     """One row per crawl: its site (host of its URLs) and its first and last fetch."""
     return pages.groupBy("crawl_id").agg(

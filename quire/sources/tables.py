@@ -21,3 +21,15 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 def read_tables(spark: SparkSession, tables_dir: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, tables_dir, name) for name in names]
+
+
+def register_views(spark: SparkSession, tables_dir: str, names: tuple[str, ...] | None = None
+                   ) -> list[str]:
+    """Register the tables found in ``tables_dir`` as temporary views under their own
+    names, so ad hoc profiling statements can run through ``spark.sql``."""
+    registered = []
+    for name in names or tuple(TABLES):
+        if os.path.exists(table_path(tables_dir, name)) or "://" in tables_dir:
+            read_table(spark, tables_dir, name).createOrReplaceTempView(name)
+            registered.append(name)
+    return registered
