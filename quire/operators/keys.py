@@ -49,8 +49,13 @@ def assign_dense_ids(df: DataFrame, order: list[str | Column], start: Column | i
 
 
 def max_id(table: DataFrame, id_col: str = "id") -> Column:
-    """Scalar subquery: the largest id of ``table``, 0 when it is empty."""
-    return table.agg(F.coalesce(F.max(id_col), F.lit(0)).cast("long")).scalar()
+    """The largest id of ``table`` (0 when empty), read once, as a literal.
+
+    Reading it eagerly fixes the ids at planning time, so appending to ``table``
+    afterwards cannot shift ids of rows computed from it.
+    """
+    top = table.agg(F.max(id_col)).first()[0]
+    return F.lit(int(top or 0)).cast("long")
 
 
 def continue_ids(df: DataFrame, existing: DataFrame, order: list[str | Column],

@@ -224,7 +224,9 @@ def card_detail_pairs(counting: DataFrame) -> DataFrame:
     paired = (good.join(targets, ["crawl_id", "book_url"], "left")
               .join(details, ["crawl_id", "book_url"], "left")
               .join(reach, ["crawl_id", "page_no"], "left"))
-    usable = F.coalesce((F.col("detail_status") == 200) & ~F.col("d_malformed"), F.lit(False))
+    # Usable: fetched with status 200 and not marked malformed by the detail reading.
+    usable = F.coalesce(F.col("detail_status") == 200, F.lit(False)) & ~F.coalesce(
+        F.col("d_malformed"), F.lit(False))
     return paired.withColumns({
         "usable": usable,
         "reachable": F.coalesce(F.col("__reach"), F.lit(False)),
@@ -233,7 +235,8 @@ def card_detail_pairs(counting: DataFrame) -> DataFrame:
 
 def records(counting: DataFrame) -> DataFrame:
     """Scraped records: usable cards on reachable pages, joined with their details."""
-    pairs = card_detail_pairs(counting).filter(F.col("usable") & F.col("reachable"))
+    pairs = card_detail_pairs(counting).filter(
+        F.col("usable") & F.col("reachable") & F.col("d_malformed").isNotNull())
     return pairs.select(
         "crawl_id", "page_no", "card_pos", "title", F.col("price_text").alias("price"),
         F.col("rating_word").alias("rating"), F.col("availability_text").alias("availability"),

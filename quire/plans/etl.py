@@ -66,7 +66,7 @@ def staging_rows(cleaned: DataFrame, existing: DataFrame, load_ts) -> DataFrame:
     ranked = assign_dense_ids(cleaned, ["page_no", "card_pos"], max_id(existing))
     rows = ranked.withColumns({c: F.col(c).cast("decimal(10,2)") for c in MONEY_COLUMNS}) \
         .withColumn("created_at", _ts(load_ts))
-    return cut_lineage(rows.select(*[F.col(f.name).cast(f.dataType) for f in RAW_BOOKS.fields]))
+    return rows.select(*[F.col(f.name).cast(f.dataType) for f in RAW_BOOKS.fields])
 
 
 def load_staging(spark: SparkSession, root: str, cleaned: DataFrame, load_ts=None) -> DataFrame:
@@ -84,7 +84,7 @@ def load_staging(spark: SparkSession, root: str, cleaned: DataFrame, load_ts=Non
     existing = store.read_store_table(spark, root, "raw_books")
     rows = staging_rows(cleaned, existing, load_ts)
     store.append(rows, root, "raw_books")
-    log.info("staged %d rows at %s", rows.count(), load_ts)
+    log.info("staged a batch at %s", load_ts)
     return rows
 
 
@@ -104,15 +104,15 @@ def plan_star_batch(batch: DataFrame, current: dict[str, DataFrame], load_ts) ->
     members = {}
     lookups_after = {}
     for name, (table, column, _, _) in wh.DIMENSIONS.items():
-        new = cut_lineage(wh.new_members(batch, current[table], name))
+        new = wh.new_members(batch, current[table], name)
         members[table] = new
         lookups_after[table] = current[table].unionByName(new.select(*current[table].columns))
-    details_new = cut_lineage(wh.details_rows(batch, current["books_details"]))
+    details_new = wh.details_rows(batch, current["books_details"])
     details_after = current["books_details"].unionByName(
         details_new.select(*current["books_details"].columns))
     facts = wh.fact_rows(batch, details_after, lookups_after, _ts(load_ts))
     order = [F.col("staging_id"), F.col("books_details_id").asc_nulls_first()]
-    facts = cut_lineage(assign_dense_ids(facts, order, max_id(current["books_fact"])))
+    facts = assign_dense_ids(facts, order, max_id(current["books_fact"]))
     return StarBatch(members, details_new.drop("staging_id"),
                      facts.select(*TABLES["books_fact"].fieldNames()))
 

@@ -84,7 +84,7 @@ def plan_crawls(pages: DataFrame, current: dict[str, DataFrame]) -> dict[str, Da
               .select("crawl_id").distinct())
     ok = cleaned.join(failed, "crawl_id", "left_anti").join(order, "crawl_id")
     ranked = assign_dense_ids(ok, ["crawl_rank", "page_no", "card_pos"], max_id(current["raw_books"]))
-    staged = cut_lineage(ranked.withColumns(
+    staged = (ranked.withColumns(
         {c: F.col(c).cast("decimal(10,2)") for c in MONEY_COLUMNS}).withColumn(
         "created_at", F.col("load_ts")))
 
@@ -96,14 +96,13 @@ def plan_crawls(pages: DataFrame, current: dict[str, DataFrame]) -> dict[str, Da
                   .filter(F.col(column).isNotNull())
                   .groupBy(column).agg(F.min("crawl_rank").alias("__first_rank")))
         absent = values.join(current[table].select(column), column, "left_anti")
-        new = cut_lineage(assign_dense_ids(absent, ["__first_rank", column],
-                                           max_id(current[table])).select("id", column))
+        new = assign_dense_ids(absent, ["__first_rank", column],
+                               max_id(current[table])).select("id", column)
         plan[table] = new
         lookups_after[table] = current[table].unionByName(new)
 
     rows = staged.select(F.col("id").alias("staging_id"), "crawl_rank", *wh.DETAIL_COLUMNS)
-    details_new = cut_lineage(assign_dense_ids(rows, ["staging_id"],
-                                               max_id(current["books_details"])))
+    details_new = assign_dense_ids(rows, ["staging_id"], max_id(current["books_details"]))
     plan["books_details"] = details_new.select(*TABLES["books_details"].fieldNames())
     details_all = current["books_details"].select(
         F.col("id").alias("books_details_id"), F.col("title").alias("__d_title"),
@@ -118,7 +117,7 @@ def plan_crawls(pages: DataFrame, current: dict[str, DataFrame]) -> dict[str, Da
                          "category_id", "rating_id", "availability_id", "product_type_id",
                          F.col("load_ts").alias("created_at"))
     order_cols = [F.col("staging_id"), F.col("books_details_id").asc_nulls_first()]
-    facts = cut_lineage(assign_dense_ids(facts, order_cols, max_id(current["books_fact"])))
+    facts = assign_dense_ids(facts, order_cols, max_id(current["books_fact"]))
     plan["books_fact"] = facts.select(*TABLES["books_fact"].fieldNames())
 
     staged_n = staged.groupBy("crawl_id").agg(F.count(F.lit(1)).alias("staged"))
