@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -48,26 +48,30 @@ def describe_fetches(pages: DataFrame) -> DataFrame:
         "html")
 
 
-def _latest_first(df: DataFrame) -> DataFrame:
-    """Keep each (crawl_id, url)'s counting row and add ``fetches``, its stored rows.
+def _winner_order() -> Column:
+    """Counting-row order: latest fetch, then status 200, then the markup hash."""
+    return F.struct(F.col("fetched_at"), (F.col("status") == 200).alias("ok"),
+                    F.col("html_hash"))
 
-    A window per (crawl_id, url) holds only the retries of one URL, so it stays small
-    however large a crawl is; no partial aggregation would shrink these groups anyway.
+
+def _latest_first(df: DataFrame, payload: list[str]) -> DataFrame:
+    """Keep each (crawl_id, url)'s counting row (``payload`` columns) and ``fetches``.
+
+    An aggregation rather than a window: its partial step runs before the shuffle, so
+    a page stored many times over collapses to one row per task before it moves.
     """
-    pair = Window.partitionBy("crawl_id", "url")
-    order = pair.orderBy(F.col("fetched_at").desc(), (F.col("status") == 200).desc(),
-                         F.col("html_hash").desc())
-    return (df.withColumn("__rn", F.row_number().over(order))
-            .withColumn("fetches", F.count(F.lit(1)).over(pair))
-            .filter(F.col("__rn") == 1).drop("__rn"))
+    best = F.max_by(F.struct(*payload), _winner_order())
+    return (df.groupBy("crawl_id", "url")
+            .agg(best.alias("__best"), F.count(F.lit(1)).alias("fetches"))
+            .select("crawl_id", "url", *[F.col(f"__best.{c}").alias(c) for c in payload],
+                    "fetches"))
 
 
 def page_index(pages: DataFrame) -> DataFrame:
     """One row per (crawl_id, url): host, kind, page_no, the counting row's status and
     fetched_at, and how many rows were stored for the pair."""
     fetches = describe_fetches(pages).drop("html")
-    return _latest_first(fetches).select("crawl_id", "url", "host", "kind", "page_no",
-                                         "status", "fetched_at", "fetches")
+    return _latest_first(fetches, ["host", "kind", "page_no", "status", "fetched_at"])
 
 
 def fetch_counts(pages: DataFrame) -> DataFrame:
@@ -108,9 +112,8 @@ def counting_pages(pages: DataFrame) -> DataFrame:
 
 def counting_pages_from_readings(readings: DataFrame) -> DataFrame:
     """The counting row per (crawl_id, url) among readings of stored fetches."""
-    return _latest_first(readings).select(
-        "crawl_id", "url", "status", "fetched_at", "kind", "page_no", "listing", "detail",
-        "rejected_html", "fetches")
+    return _latest_first(readings, ["status", "fetched_at", "kind", "page_no", "listing",
+                                    "detail", "rejected_html"])
 
 
 def listing_pages(counting: DataFrame) -> DataFrame:

@@ -49,6 +49,40 @@ def new_members(staging: DataFrame, lookup: DataFrame, dimension: str) -> DataFr
     return assign_dense_ids(absent, [column], max_id(lookup)).select("id", column)
 
 
+def new_members_by_dimension(staging: DataFrame, lookups: dict[str, DataFrame],
+                             rank: str | None = None) -> dict[str, DataFrame]:
+    """``new_members`` for all four lookups in one id pass; per lookup table, the rows
+    (id, value) to append.
+
+    With ``rank`` (a staging column such as a crawl's load position) a value takes its
+    id in the first rank where it appears; values of one rank are in ascending order.
+    """
+    frames, bases = [], {}
+    for name, (table, column, expr, vtype) in DIMENSIONS.items():
+        top = lookups[table].agg(F.max("id")).first()[0]
+        bases[name] = int(top or 0)
+        value = expr()
+        cols = [F.lit(name).alias("dimension"), value.cast("string").alias("member"),
+                (value.cast("long") if vtype == "int" else F.lit(None).cast("long")).alias("__num"),
+                F.col(rank).cast("long").alias("__rank") if rank else F.lit(0).cast("long").alias("__rank")]
+        cand = staging.select(*cols).filter(F.col("member").isNotNull())
+        cand = cand.groupBy("dimension", "member", "__num").agg(F.min("__rank").alias("__rank"))
+        have = lookups[table].select(F.lit(name).alias("dimension"),
+                                     F.col(column).cast("string").alias("member"))
+        frames.append(cand.join(have, ["dimension", "member"], "left_anti"))
+    absent = union_all(frames)
+    ranked = assign_dense_ids(absent, ["dimension", "__rank", "__num", "member"], 0, "__g")
+    firsts = ranked.groupBy("dimension").agg(F.min("__g").alias("__g0"))
+    base = F.create_map(*[x for n, b in bases.items() for x in (F.lit(n), F.lit(b))])
+    ided = ranked.join(firsts, "dimension").withColumn(
+        "id", (base[F.col("dimension")] + F.col("__g") - F.col("__g0") + F.lit(1)).cast("long"))
+    out = {}
+    for name, (table, column, _, vtype) in DIMENSIONS.items():
+        out[table] = ided.filter(F.col("dimension") == name).select(
+            "id", F.col("member").cast(vtype).alias(column))
+    return out
+
+
 def all_new_members(staging: DataFrame, lookups: dict[str, DataFrame]) -> DataFrame:
     """(dimension, member, id) for every dimension."""
     frames = []

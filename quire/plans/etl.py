@@ -101,12 +101,9 @@ class StarBatch:
 
 def plan_star_batch(batch: DataFrame, current: dict[str, DataFrame], load_ts) -> StarBatch:
     """New lookup members, details rows and fact rows for ``batch`` (staging rows)."""
-    members = {}
-    lookups_after = {}
-    for name, (table, column, _, _) in wh.DIMENSIONS.items():
-        new = wh.new_members(batch, current[table], name)
-        members[table] = new
-        lookups_after[table] = current[table].unionByName(new.select(*current[table].columns))
+    members = wh.new_members_by_dimension(batch, current)
+    lookups_after = {t: current[t].unionByName(members[t].select(*current[t].columns))
+                     for t in LOOKUP_TABLES}
     details_new = wh.details_rows(batch, current["books_details"])
     details_after = current["books_details"].unionByName(
         details_new.select(*current["books_details"].columns))
@@ -119,10 +116,9 @@ def plan_star_batch(batch: DataFrame, current: dict[str, DataFrame], load_ts) ->
 
 def check_star_batch(plan: StarBatch, current: dict[str, DataFrame]) -> None:
     """Lookup values stay unique and every non-null fact key exists, before writing."""
-    for table, column in LOOKUPS.items():
-        after = current[table].unionByName(plan.members[table].select(*current[table].columns))
-        assert_no_violations(check_unique(after, table, ("id", column)),
-                             f"{table} uniqueness")
+    duplicates = [check_unique(current[t].unionByName(plan.members[t].select(*current[t].columns)),
+                               t, ("id", c)) for t, c in LOOKUPS.items()]
+    assert_no_violations(reduce(lambda a, b: a.unionByName(b), duplicates), "lookup uniqueness")
     dims = {t: current[t].unionByName(plan.members[t].select(*current[t].columns))
             for t in LOOKUP_TABLES}
     dims["books_details"] = current["books_details"].unionByName(

@@ -20,6 +20,7 @@ from __future__ import annotations
 import logging
 import os
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -90,16 +91,11 @@ def plan_crawls(pages: DataFrame, current: dict[str, DataFrame]) -> dict[str, Da
 
     plan: dict[str, DataFrame] = {"raw_books": staged.select(
         *[F.col(f.name).cast(f.dataType) for f in RAW_BOOKS.fields])}
+    members = wh.new_members_by_dimension(staged, current, rank="crawl_rank")
     lookups_after = {}
-    for name, (table, column, expr, _) in wh.DIMENSIONS.items():
-        values = (staged.select(expr().alias(column), "crawl_rank")
-                  .filter(F.col(column).isNotNull())
-                  .groupBy(column).agg(F.min("crawl_rank").alias("__first_rank")))
-        absent = values.join(current[table].select(column), column, "left_anti")
-        new = assign_dense_ids(absent, ["__first_rank", column],
-                               max_id(current[table])).select("id", column)
-        plan[table] = new
-        lookups_after[table] = current[table].unionByName(new)
+    for table in LOOKUPS:
+        plan[table] = members[table]
+        lookups_after[table] = current[table].unionByName(members[table])
 
     rows = staged.select(F.col("id").alias("staging_id"), "crawl_rank", *wh.DETAIL_COLUMNS)
     details_new = assign_dense_ids(rows, ["staging_id"], max_id(current["books_details"]))
@@ -135,11 +131,9 @@ def plan_crawls(pages: DataFrame, current: dict[str, DataFrame]) -> dict[str, Da
 
 def check_plan(plan: dict[str, DataFrame], current: dict[str, DataFrame]) -> None:
     """Lookup values stay unique and every fact key resolves, before anything is written."""
-    dims = {}
-    for table, column in LOOKUPS.items():
-        after = current[table].unionByName(plan[table])
-        assert_no_violations(check_unique(after, table, ("id", column)), f"{table} uniqueness")
-        dims[table] = after
+    dims = {t: current[t].unionByName(plan[t]) for t in LOOKUPS}
+    duplicates = [check_unique(dims[t], t, ("id", c)) for t, c in LOOKUPS.items()]
+    assert_no_violations(reduce(lambda a, b: a.unionByName(b), duplicates), "lookup uniqueness")
     dims["books_details"] = current["books_details"].unionByName(plan["books_details"])
     assert_no_violations(check_foreign_keys(plan["books_fact"], dims), "fact keys")
 
