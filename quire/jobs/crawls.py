@@ -4,7 +4,6 @@ cleaning every crawl as its own batch."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quire.plans import extract as plan
 from quire.sources.store import write_table

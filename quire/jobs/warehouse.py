@@ -135,8 +135,8 @@ _UNIQUE_COLUMNS.update({t: ("id", c) for t, c in LOOKUPS.items()})
 
 def check_unique(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ids and lookup values held by two or more rows, in all seven tables."""
-    return union_all([checks.check_unique(read_table(spark, tables_dir, t), t, cols)
-                      for t, cols in _UNIQUE_COLUMNS.items()])
+    return checks.check_unique_all({t: (read_table(spark, tables_dir, t), cols)
+                                    for t, cols in _UNIQUE_COLUMNS.items()})
 
 
 CHECK_UNIQUE_SQL = " UNION ALL ".join(
@@ -160,8 +160,8 @@ CHECK_FOREIGN_KEYS_SQL = " UNION ALL ".join(
 def validate_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All warehouse violations: duplicate ids or values, dangling keys, NULL values."""
     tables = [t for t in WAREHOUSE_TABLES if t != "raw_books"]
-    dup = union_all([checks.check_unique(read_table(spark, tables_dir, t), t,
-                                         _UNIQUE_COLUMNS[t]) for t in tables])
+    dup = checks.check_unique_all({t: (read_table(spark, tables_dir, t), _UNIQUE_COLUMNS[t])
+                                   for t in tables})
     dims = _dimensions(spark, tables_dir)
     dangling = checks.check_foreign_keys(read_table(spark, tables_dir, "books_fact"), dims)
     nulls = checks.null_lookup_values({t: dims[t] for t in LOOKUP_TABLES})

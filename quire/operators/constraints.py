@@ -50,15 +50,17 @@ def check_not_null(df: DataFrame, key: str, columns: tuple[str, ...]) -> DataFra
 
 def check_unique(df: DataFrame, table_name: str, columns: tuple[str, ...]) -> DataFrame:
     """(table_name, column_name, value, rows) for non-null values held by 2+ rows."""
-    frames = []
-    for c in columns:
-        frames.append(df.select(F.col(c).cast("string").alias("value"))
-                      .filter(F.col("value").isNotNull())
-                      .groupBy("value").agg(F.count(F.lit(1)).alias("rows"))
-                      .filter(F.col("rows") > 1)
-                      .select(F.lit(table_name).alias("table_name"),
-                              F.lit(c).alias("column_name"), "value", "rows"))
-    return _union(frames)
+    return check_unique_all({table_name: (df, columns)})
+
+
+def check_unique_all(tables: dict[str, tuple[DataFrame, tuple[str, ...]]]) -> DataFrame:
+    """``check_unique`` over several tables and columns in a single aggregation."""
+    frames = [df.select(F.lit(t).alias("table_name"), F.lit(c).alias("column_name"),
+                        F.col(c).cast("string").alias("value"))
+              for t, (df, columns) in tables.items() for c in columns]
+    return (_union(frames).filter(F.col("value").isNotNull())
+            .groupBy("table_name", "column_name", "value")
+            .agg(F.count(F.lit(1)).alias("rows")).filter(F.col("rows") > 1))
 
 
 # Fact key column -> dimension table it points at.

@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from quire.operators import warehouse as wh
 from quire.operators.cleaning import clean_records
-from quire.operators.constraints import (assert_no_violations, check_foreign_keys, check_unique,
-                                         staging_rule_violations)
+from quire.operators.constraints import (assert_no_violations, check_foreign_keys,
+                                         check_unique_all, staging_rule_violations)
 from quire.operators.keys import assign_dense_ids, max_id
 from quire.schemas import LOOKUPS, MONEY_COLUMNS, RAW_BOOKS, TABLES, WAREHOUSE_TABLES
 from quire.session import cut_lineage
@@ -116,9 +116,9 @@ def plan_star_batch(batch: DataFrame, current: dict[str, DataFrame], load_ts) ->
 
 def check_star_batch(plan: StarBatch, current: dict[str, DataFrame]) -> None:
     """Lookup values stay unique and every non-null fact key exists, before writing."""
-    duplicates = [check_unique(current[t].unionByName(plan.members[t].select(*current[t].columns)),
-                               t, ("id", c)) for t, c in LOOKUPS.items()]
-    assert_no_violations(reduce(lambda a, b: a.unionByName(b), duplicates), "lookup uniqueness")
+    after = {t: (current[t].unionByName(plan.members[t].select(*current[t].columns)), ("id", c))
+             for t, c in LOOKUPS.items()}
+    assert_no_violations(check_unique_all(after), "lookup uniqueness")
     dims = {t: current[t].unionByName(plan.members[t].select(*current[t].columns))
             for t in LOOKUP_TABLES}
     dims["books_details"] = current["books_details"].unionByName(

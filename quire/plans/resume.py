@@ -20,15 +20,14 @@ from __future__ import annotations
 import logging
 import os
 import uuid
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quire.operators import warehouse as wh
 from quire.operators.cleaning import clean_records
-from quire.operators.constraints import (assert_no_violations, check_foreign_keys, check_unique,
-                                         staging_rule_violations)
+from quire.operators.constraints import (assert_no_violations, check_foreign_keys,
+                                         check_unique_all, staging_rule_violations)
 from quire.operators.keys import assign_dense_ids, max_id
 from quire.operators.pages import counting_pages, records as page_records
 from quire.schemas import LOOKUPS, MONEY_COLUMNS, RAW_BOOKS, TABLES
@@ -132,8 +131,8 @@ def plan_crawls(pages: DataFrame, current: dict[str, DataFrame]) -> dict[str, Da
 def check_plan(plan: dict[str, DataFrame], current: dict[str, DataFrame]) -> None:
     """Lookup values stay unique and every fact key resolves, before anything is written."""
     dims = {t: current[t].unionByName(plan[t]) for t in LOOKUPS}
-    duplicates = [check_unique(dims[t], t, ("id", c)) for t, c in LOOKUPS.items()]
-    assert_no_violations(reduce(lambda a, b: a.unionByName(b), duplicates), "lookup uniqueness")
+    assert_no_violations(check_unique_all({t: (dims[t], ("id", c)) for t, c in LOOKUPS.items()}),
+                         "lookup uniqueness")
     dims["books_details"] = current["books_details"].unionByName(plan["books_details"])
     assert_no_violations(check_foreign_keys(plan["books_fact"], dims), "fact keys")
 
