@@ -158,8 +158,8 @@ def imputed_records(records: DataFrame, usd_rate: float = USD_TO_GBP,
 
     ``group`` adds keys (such as ``crawl_id``) that split the input into independent
     batches: dedup and means then never look across batches. ``null_group="erase"``
-    reproduces the original job, where rows without a category lost all four prices
-    (their group was left out of the per-category fill); the default keeps them.
+    blanks all four prices of rows without a category (their group takes no part in
+    the per-category fill), matching loads made that way; the default keeps them.
     """
     deduped = dedup_records(records, extra_group=group).drop("copies")
     titled = drop_untitled(normalize_prices(deduped, usd_rate=usd_rate))

@@ -138,8 +138,8 @@ def build_star_schema(spark: SparkSession, root: str, batch_ts=None, load_ts=Non
     """Load one staging batch into the star schema and return the new fact rows.
 
     The batch is ``batch`` if given, else the staging rows loaded at ``batch_ts``
-    (default: the latest load). ``scope="all"`` reloads all of staging, as the
-    original warehouse build did on every run.
+    (default: the latest load). ``scope="all"`` reloads all of staging on every build,
+    so details and facts of books loaded before are added again.
     """
     store.create_warehouse(spark, root)
     current = tables(spark, root)
@@ -205,7 +205,7 @@ def stage_counts(spark: SparkSession, load: CrawlLoad) -> DataFrame:
 
 def rebuild_all_scope(spark: SparkSession, root: str, builds: int = 2, load_ts=None
                       ) -> DataFrame:
-    """Run the original all-of-staging build ``builds`` times; table sizes after each."""
+    """Run the all-of-staging build ``builds`` times; table sizes after each."""
     rows = []
     names = ("books_details", "books_fact", "category_info", "rating_info",
              "availability_info", "product_type")

@@ -34,7 +34,7 @@ def extract(pages: DataFrame, materialize: bool = True, on_error: str = "set_asi
     ``pages`` must carry the page-store schema (read it with ``read_table``). The
     readings are checkpointed so the three results share one reading pass. Malformed
     cards and detail pages are set aside with a reason; ``on_error="fail"`` raises
-    instead, as the original job did on the first unreadable page.
+    instead, stopping at the first unreadable page.
     """
     counting = ops.counting_pages(pages)
     if materialize:

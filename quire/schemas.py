@@ -1,6 +1,6 @@
 """Fixed schemas of every table the jobs read or write.
 
-The staging and star-schema layouts follow the relational design of the original job:
+The staging and star-schema layouts are relational:
 money is ``decimal(10,2)``, ids are 64-bit, load times are wall-clock timestamps without
 time zone.
 """

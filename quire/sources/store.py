@@ -1,7 +1,7 @@
 """The warehouse store: each table is a Parquet folder under one root folder.
 
-Tables are created with their fixed schema when absent and only ever appended to, the
-way the relational original used them (no table is altered or emptied).
+Tables are created with their fixed schema when absent and only ever appended to (no
+table is altered or emptied).
 """
 
 from __future__ import annotations

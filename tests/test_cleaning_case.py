@@ -46,7 +46,7 @@ def test_clean_values(batch):
     assert sum(r.net_violation for r in out) == 2 and sum(r.list_violation for r in out) == 2
 
 
-def test_erase_option_reproduces_original(batch):
+def test_erase_option_blanks_prices_without_category(batch):
     out = {r.title: tuple(r[c] for c in MONEY_COLUMNS)
            for r in clean_records(batch, null_group="erase").collect()}
     assert out["G"] == (None, None, None, None)

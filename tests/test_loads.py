@@ -72,7 +72,8 @@ def test_all_scope_rebuild_multiplies(spark, scratch):
     staged = etl.load_staging(spark, root, _clean_rows(spark, [("A", "a", 1, 1.0), ("B", "b", 2, 1.0)]), T1)
     out = {(r.build, r.table_name): r.row_count
            for r in etl.rebuild_all_scope(spark, root, 2, T1).collect()}
-    # N = 2 unique books: details N then 2N+N, facts N then N + 2N*... as the original did.
+    # Two unique books: each all-of-staging build adds a details row per staged row, and
+    # the second build joins every staged row to both details rows of its book.
     assert out[(1, "books_details")] == 2 and out[(1, "books_fact")] == 2
     assert out[(2, "books_details")] == 4 and out[(2, "books_fact")] == 2 + 2 * 2
     assert out[(1, "rating_info")] == out[(2, "rating_info")] == 2
