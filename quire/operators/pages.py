@@ -116,9 +116,22 @@ def counting_pages_from_readings(readings: DataFrame) -> DataFrame:
                                     "detail", "rejected_html"])
 
 
+def crawl_sites(counting: DataFrame) -> DataFrame:
+    """One row per crawl: its site, the host holding most of its URLs (ties: the
+    smallest host). A crawl fetches one site; a stray listing URL of another host in
+    the same crawl would otherwise give a second page with the same number."""
+    hosts = (counting.select("crawl_id", url_host("url").alias("host"))
+             .groupBy("crawl_id", "host").agg(F.count(F.lit(1)).alias("__n")))
+    return hosts.groupBy("crawl_id").agg(
+        F.min_by("host", F.struct(-F.col("__n"), F.col("host"))).alias("host"))
+
+
 def listing_pages(counting: DataFrame) -> DataFrame:
-    """Counting listing pages with status 200, with card count and next flag."""
-    return (counting.filter((F.col("kind") == "listing") & (F.col("status") == 200))
+    """Counting listing pages with status 200 of each crawl's site, with card count and
+    next flag."""
+    pages = counting.filter(F.col("kind") == "listing").withColumn("host", url_host("url"))
+    own = pages.join(crawl_sites(counting), ["crawl_id", "host"], "left_semi")
+    return (own.filter(F.col("status") == 200)
             .select("crawl_id", "url", "page_no", "fetched_at", "listing"))
 
 
@@ -185,8 +198,10 @@ def reachable_pages(counting: DataFrame) -> DataFrame:
     first missing page number. Each is a map-side-combined ``min`` per crawl; the
     missing page is found by an anti-join of page numbers against their successors.
     """
-    listing = counting.filter((F.col("kind") == "listing") & F.col("page_no").isNotNull()
-                              & (F.col("page_no") >= 1))
+    listing = (counting.filter((F.col("kind") == "listing") & F.col("page_no").isNotNull()
+                               & (F.col("page_no") >= 1))
+               .withColumn("host", url_host("url"))
+               .join(crawl_sites(counting), ["crawl_id", "host"], "left_semi"))
     usable = (F.col("status") == 200) & F.coalesce(F.col("listing.cards") > 0, F.lit(False))
     has_next = F.coalesce(F.col("listing.has_next"), F.lit(False))
     marks = listing.select(

@@ -18,3 +18,51 @@ def test_job_matches_sql(spark, request, which, name):
     names, expected = duckdb_rows(getattr(pages, name.upper() + "_SQL"), tables)
     assert df.columns == names
     assert_same_rows([tuple(r) for r in df.collect()], expected)
+
+
+@pytest.fixture(scope="module")
+def odd_reading(spark, odd_dir):
+    from quire.operators import pages as ops
+    from quire.session import cut_lineage
+    from quire.sources.tables import read_table
+
+    return cut_lineage(ops.counting_pages(read_table(spark, odd_dir, "catalog_pages")))
+
+
+def test_cards_split_into_records_and_orphans(odd_reading):
+    """Every well-formed card on a reachable page is a record or an orphan, never both."""
+    from pyspark.sql import functions as F
+
+    from quire.operators import pages as ops
+
+    keys = ["crawl_id", "page_no", "card_pos"]
+    reach = ops.reachable_pages(odd_reading).select("crawl_id", "page_no")
+    good = (ops.cards(odd_reading).filter(~F.col("malformed"))
+            .join(reach, ["crawl_id", "page_no"], "left_semi").select(*keys))
+    recs = ops.records(odd_reading).select(*keys)
+    pairs = ops.card_detail_pairs(odd_reading)
+    orphans = pairs.filter(F.col("reachable") & ~F.col("usable")).select(*keys)
+    assert recs.intersect(orphans).count() == 0
+    assert good.exceptAll(recs.unionByName(orphans)).count() == 0
+    assert recs.unionByName(orphans).exceptAll(good).count() == 0
+
+
+def test_reachable_pages_form_a_prefix(odd_reading):
+    from quire.operators import pages as ops
+
+    by_crawl = {}
+    for r in ops.reachable_pages(odd_reading).collect():
+        by_crawl.setdefault(r.crawl_id, []).append(r.page_no)
+        assert r.cards > 0
+    for pages_seen in by_crawl.values():
+        assert sorted(pages_seen) == list(range(1, len(pages_seen) + 1))
+
+
+def test_detail_fields_of_malformed_pages_are_empty(odd_reading):
+    from pyspark.sql import functions as F
+
+    from quire.operators import pages as ops
+
+    bad = ops.detail_fields(odd_reading).filter(F.col("malformed"))
+    assert bad.filter(F.col("category").isNotNull() | F.col("upc").isNotNull()
+                      | F.col("no_of_reviews").isNotNull()).count() == 0
