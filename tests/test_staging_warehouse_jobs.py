@@ -72,3 +72,25 @@ def test_approx_quantiles_rank_bounds(spark, request, which):
             target = p * n
             slack = 0.01 * n + 1
             assert lo - slack <= target <= hi + slack, (r.category, p, q)
+
+
+@pytest.mark.parametrize("name", ["upc_title_conflicts", "category_price_by_load"])
+@pytest.mark.parametrize("which", ["sf01", "odd_dir"])
+def test_audit_matches_sql(spark, request, which, name):
+    from quire.jobs import audits
+
+    tables = request.getfixturevalue(which)
+    df = getattr(audits, name)(spark, tables)
+    names, expected = duckdb_rows(getattr(audits, name.upper() + "_SQL"), tables)
+    assert df.columns == names
+    assert_same_rows([tuple(r) for r in df.collect()], expected)
+
+
+def test_duplicate_fetch_report_lists_retries(spark, odd_dir):
+    from quire.jobs import audits
+
+    rows = audits.duplicate_fetch_report(spark, odd_dir).collect()
+    raw = spark.read.parquet(f"{odd_dir}/catalog_pages.parquet")
+    repeated = raw.groupBy("crawl_id", "url").count().filter("count > 1").count()
+    assert len(rows) == repeated
+    assert all(len(r.statuses) == r.fetches and r.first_fetch <= r.last_fetch for r in rows)
