@@ -62,10 +62,16 @@ def staging_profile(staging: DataFrame) -> DataFrame:
 
 def approx_distinct(staging: DataFrame, columns: tuple[str, ...] = PROFILED_COLUMNS,
                     rsd: float = 0.01) -> DataFrame:
-    """(column_name, estimate): HyperLogLog++ distinct counts of non-null values."""
-    row = staging.agg(*[F.approx_count_distinct(as_text(c), rsd).alias(c) for c in columns])
-    return row.unpivot([], list(columns), "column_name", "estimate").select(
-        "column_name", F.col("estimate").cast("long"))
+    """(column_name, estimate): HyperLogLog++ distinct counts of non-null values.
+
+    The columns are unpivoted first so that one sketch per column name is merged
+    map-side; nine sketches in one row would make an aggregation buffer of thousands
+    of fields.
+    """
+    texts = staging.select(*[as_text(c).alias(c) for c in columns])
+    long = texts.unpivot([], list(columns), "column_name", "value")
+    return long.groupBy("column_name").agg(
+        F.approx_count_distinct("value", rsd).cast("long").alias("estimate"))
 
 
 def approx_quantiles(df: DataFrame, group: str, value: str,

@@ -94,9 +94,10 @@ def all_new_members(staging: DataFrame, lookups: dict[str, DataFrame]) -> DataFr
 
 def batch_rows(staging: DataFrame, batch_ts=None) -> DataFrame:
     """Staging rows of one load: ``batch_ts`` or, by default, the latest load time."""
-    ts = (F.lit(batch_ts).cast("timestamp_ntz") if batch_ts is not None
-          else staging.agg(F.max("created_at")).scalar())
-    return staging.filter(F.col("created_at") == ts)
+    if batch_ts is None:
+        batch_ts = staging.agg(F.max("created_at")).first()[0]
+    # A literal load time reaches the Parquet scan, which skips files of other loads.
+    return staging.filter(F.col("created_at") == F.lit(batch_ts).cast("timestamp_ntz"))
 
 
 def details_rows(batch: DataFrame, details: DataFrame) -> DataFrame:
