@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from quire.functions.money import (USD_TO_GBP, clean_money_text, dollar_amount, money_form,
@@ -212,19 +212,23 @@ COUNT_PRICE_REPAIRS_SQL = (f"WITH {q.clean_cte()} SELECT count_if(net_violation)
 
 # -- the cleaning job ----------------------------------------------------------------------
 
-def clean_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The cleaned records of the whole scraped table.
-
-    Row counts before and after, and the two repair counts, are attached as a named
-    observation (``cleaning``) that Spark fills in when the result is computed; the same
-    numbers are available as a table from ``cleaning_report``.
-    """
-    cleaned = ops.clean_records(_scraped(spark, tables_dir), with_flags=True)
-    observed = cleaned.observe(
-        "cleaning", F.count(F.lit(1)).alias("rows_clean"),
+def observed_clean_catalog(spark: SparkSession, tables_dir: str):
+    """The cleaned records with two observations filled in when they are computed:
+    rows read (``rows_in``) and clean rows with the repair counts (``rows_clean``,
+    ``net_repairs``, ``list_repairs``). Returns ``(df, read, cleaned)``."""
+    read, cleaned = Observation("cleaning_input"), Observation("cleaning")
+    scraped = _scraped(spark, tables_dir).observe(read, F.count(F.lit(1)).alias("rows_in"))
+    flagged = ops.clean_records(scraped, with_flags=True).observe(
+        cleaned, F.count(F.lit(1)).alias("rows_clean"),
         F.count_if("net_violation").alias("net_repairs"),
         F.count_if("list_violation").alias("list_repairs"))
-    return observed.drop("net_violation", "list_violation")
+    return flagged.drop("net_violation", "list_violation"), read, cleaned
+
+
+def clean_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cleaned records of the whole scraped table (row counts before and after and
+    the repair counts are observed while it runs; see ``observed_clean_catalog``)."""
+    return observed_clean_catalog(spark, tables_dir)[0]
 
 
 def cleaning_report(spark: SparkSession, tables_dir: str) -> DataFrame:

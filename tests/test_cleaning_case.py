@@ -58,3 +58,13 @@ def test_stored_agreement_counts(batch):
     stored = cleaned.select(*[cleaned[c].cast("decimal(10,2)").alias(c) for c in MONEY_COLUMNS])
     row = agreement_counts(stored).first()
     assert (row.excl_eq_incl, row.price_eq_incl, row.price_eq_excl) == (5, 7, 4)
+
+
+def test_cleaning_is_observed(spark, sf01):
+    from quire.jobs.cleaning import observed_clean_catalog
+
+    df, read, cleaned = observed_clean_catalog(spark, sf01)
+    n = df.count()
+    assert read.get["rows_in"] == spark.read.parquet(f"{sf01}/scraped_books.parquet").count()
+    assert cleaned.get["rows_clean"] == n
+    assert cleaned.get["net_repairs"] >= 0 and cleaned.get["list_repairs"] >= 0
