@@ -51,17 +51,27 @@ FROM p"""
 
 
 def duplicate_fetch_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """URLs stored more than once in a crawl: how often, their statuses in fetch order
-    and the first and last fetch."""
+    """URLs stored more than once in a crawl: stored rows, distinct fetch times, failed
+    fetches, the first and last fetch and their statuses. Identical copies collapse in
+    the partial aggregation, so a page stored many times over is never one large group."""
     pages = read_table(spark, tables_dir, "catalog_pages").select(
         "crawl_id", "url", "status", "fetched_at")
     grouped = pages.groupBy("crawl_id", "url").agg(
         F.count(F.lit(1)).alias("fetches"),
-        F.array_sort(F.collect_list(F.struct("fetched_at", "status"))).alias("__seq"),
-        F.min("fetched_at").alias("first_fetch"), F.max("fetched_at").alias("last_fetch"))
-    return grouped.filter(F.col("fetches") > 1).select(
-        "crawl_id", "url", "fetches", F.transform("__seq", lambda x: x["status"]).alias("statuses"),
-        "first_fetch", "last_fetch")
+        F.count_distinct("fetched_at").alias("distinct_fetches"),
+        F.count_if(F.col("status") != 200).alias("failed_fetches"),
+        F.min("fetched_at").alias("first_fetch"), F.max("fetched_at").alias("last_fetch"),
+        F.min_by("status", F.struct("fetched_at", "status")).alias("first_status"),
+        F.max_by("status", F.struct("fetched_at", (F.col("status") == 200))).alias("last_status"))
+    return grouped.filter(F.col("fetches") > 1)
+
+
+DUPLICATE_FETCH_REPORT_SQL = """
+SELECT crawl_id, url, count(*) AS fetches, count(DISTINCT fetched_at) AS distinct_fetches,
+       count_if(coalesce(status <> 200, false)) AS failed_fetches, min(fetched_at) AS first_fetch,
+       max(fetched_at) AS last_fetch, arg_min(status, (fetched_at, status)) AS first_status,
+       arg_max(status, (fetched_at, status = 200)) AS last_status
+FROM catalog_pages GROUP BY crawl_id, url HAVING count(*) > 1"""
 
 
 def rejected_reason_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

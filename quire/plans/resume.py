@@ -142,7 +142,8 @@ def _plan_dir(root: str, run_id: str, name: str) -> str:
 
 
 def _publish(spark: SparkSession, root: str, ledger: Ledger, run_id: str, stop_after=None) -> None:
-    entries = ledger.read().filter(F.col("run_id") == run_id).collect()
+    entries = (ledger.read().filter((F.col("run_id") == run_id)
+                                    & F.col("entry").isin("intent", "done")).collect())
     done = {e.name for e in entries if e.entry == "done"}
     intents = {e.name: e for e in entries if e.entry == "intent"}
     for n, table in enumerate(PUBLISH_ORDER):

@@ -24,6 +24,8 @@ def build_session(master: str | None = None, app_name: str = "quire",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
+        # Stored pages are large rows: keep Arrow batches to the reading pass small.
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)

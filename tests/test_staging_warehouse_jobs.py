@@ -86,11 +86,11 @@ def test_audit_matches_sql(spark, request, which, name):
     assert_same_rows([tuple(r) for r in df.collect()], expected)
 
 
-def test_duplicate_fetch_report_lists_retries(spark, odd_dir):
+def test_duplicate_fetch_report_matches_sql(spark, odd_dir, sf01):
     from quire.jobs import audits
 
-    rows = audits.duplicate_fetch_report(spark, odd_dir).collect()
-    raw = spark.read.parquet(f"{odd_dir}/catalog_pages.parquet")
-    repeated = raw.groupBy("crawl_id", "url").count().filter("count > 1").count()
-    assert len(rows) == repeated
-    assert all(len(r.statuses) == r.fetches and r.first_fetch <= r.last_fetch for r in rows)
+    for tables in (odd_dir, sf01):
+        df = audits.duplicate_fetch_report(spark, tables)
+        names, expected = duckdb_rows(audits.DUPLICATE_FETCH_REPORT_SQL, tables)
+        assert df.columns == names
+        assert_same_rows([tuple(r) for r in df.collect()], expected)
