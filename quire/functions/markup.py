@@ -40,12 +40,13 @@ ATTRIBUTE_HEADERS = {
 
 
 class Element:
-    __slots__ = ("tag", "attrs", "children", "parent")
+    __slots__ = ("tag", "attrs", "children", "elements", "parent")
 
     def __init__(self, tag: str, attrs: dict[str, str], parent: "Element | None"):
         self.tag = tag
         self.attrs = attrs
-        self.children: list = []
+        self.children: list = []  # elements and text, in document order
+        self.elements: list = []  # the element children only
         self.parent = parent
 
     def classes(self) -> list[str]:
@@ -57,11 +58,12 @@ class Element:
 
     def iter(self):
         """Descendant elements in document order (iterative, so deep pages are fine)."""
-        stack = list(reversed([c for c in self.children if isinstance(c, Element)]))
+        stack = self.elements[::-1]
         while stack:
             node = stack.pop()
             yield node
-            stack.extend(reversed([c for c in node.children if isinstance(c, Element)]))
+            if node.elements:
+                stack.extend(node.elements[::-1])
 
     def find(self, tag: str | None = None, pred=None) -> "Element | None":
         for node in self.iter():
@@ -86,12 +88,11 @@ class Element:
     def next_sibling_element(self, tag: str) -> "Element | None":
         if self.parent is None:
             return None
-        siblings = self.parent.children
         after = False
-        for node in siblings:
+        for node in self.parent.elements:
             if node is self:
                 after = True
-            elif after and isinstance(node, Element) and node.tag == tag:
+            elif after and node.tag == tag:
                 return node
         return None
 
@@ -109,15 +110,20 @@ class _TreeBuilder(HTMLParser):
             out[name] = "" if value is None else value
         return out
 
+    def _add(self, tag, attrs) -> Element:
+        parent = self._open[-1]
+        node = Element(tag, self._attrs(attrs), parent)
+        parent.children.append(node)
+        parent.elements.append(node)
+        return node
+
     def handle_starttag(self, tag, attrs):
-        node = Element(tag, self._attrs(attrs), self._open[-1])
-        self._open[-1].children.append(node)
+        node = self._add(tag, attrs)
         if tag not in VOID_ELEMENTS:
             self._open.append(node)
 
     def handle_startendtag(self, tag, attrs):
-        node = Element(tag, self._attrs(attrs), self._open[-1])
-        self._open[-1].children.append(node)
+        self._add(tag, attrs)
 
     def handle_endtag(self, tag):
         for i in range(len(self._open) - 1, 0, -1):
