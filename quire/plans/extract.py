@@ -78,10 +78,14 @@ def crawl_summary(pages: DataFrame, counting: DataFrame) -> DataFrame:
 
 
 def crawl_hosts(pages: DataFrame) -> DataFrame:
-    """One row per crawl: its site (host of its URLs) and its first and last fetch."""
-    return pages.groupBy("crawl_id").agg(
-        F.min(url_host("url")).alias("host"), F.min("fetched_at").alias("first_fetch"),
-        F.max("fetched_at").alias("last_fetch"))
+    """One row per crawl: its site (the host of most of its stored rows; ties: the
+    smallest host) and its first and last fetch over all its stored rows."""
+    per_host = pages.groupBy("crawl_id", url_host("url").alias("host")).agg(
+        F.count(F.lit(1)).alias("__n"), F.min("fetched_at").alias("__first"),
+        F.max("fetched_at").alias("__last"))
+    return per_host.groupBy("crawl_id").agg(
+        F.min_by("host", F.struct(-F.col("__n"), F.col("host"))).alias("host"),
+        F.min("__first").alias("first_fetch"), F.max("__last").alias("last_fetch"))
 
 
 def site_history(pages: DataFrame, records: DataFrame) -> DataFrame:
