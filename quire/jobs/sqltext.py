@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from quire.functions.text import INTEGER_GRAMMAR, NUMBER_GRAMMAR, WHITESPACE_CLASS
+from quire.functions.text import NUMBER_GRAMMAR, WHITESPACE_CLASS
 
 WS = WHITESPACE_CLASS
 
@@ -44,11 +44,6 @@ def in_stock(x: str) -> str:
     return f"coalesce(contains({x}, 'In stock'), false)"
 
 
-def count_or_zero(x: str) -> str:
-    return (f"coalesce(CASE WHEN regexp_matches({x}, '{INTEGER_GRAMMAR}') "
-            f"THEN TRY_CAST({x} AS INTEGER) END, 0)")
-
-
 def stored(x: str) -> str:
     """Round half away from zero from the shortest decimal text of a double."""
     return f"TRY_CAST(CAST({x} AS VARCHAR) AS DECIMAL(10,2))"

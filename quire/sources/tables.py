@@ -19,10 +19,6 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(tables_dir, name))
 
 
-def read_tables(spark: SparkSession, tables_dir: str, *names: str) -> list[DataFrame]:
-    return [read_table(spark, tables_dir, name) for name in names]
-
-
 def register_views(spark: SparkSession, tables_dir: str, names: tuple[str, ...] | None = None
                    ) -> list[str]:
     """Register the tables found in ``tables_dir`` as temporary views under their own

@@ -21,7 +21,8 @@ def _batch_records(spark, rows):
 
 def test_late_fetches_replace_earlier_ones(spark, scratch):
     waves = [
-        [row(1, H + "page-1.html", listing([card("a_1", "Alpha"), card("b_2", "Beta")],
+        [row(1, H + "page-1.html", listing([card("a_1", "Alpha"), card("b_2", "Beta"),
+                                            card("c_3", "Gamma", with_img=False)],
                                            next_link=False)),
          row(1, H + "a_1/index.html", detail()),
          row(1, H + "b_2/index.html", detail(attrs=[("UPC", "b")]))],
@@ -46,3 +47,6 @@ def test_late_fetches_replace_earlier_ones(spark, scratch):
         assert got == _batch_records(spark, seen), f"after wave {i}"
     final = {r.card_pos: r.upc for r in extract_stream.current_records(spark, root).collect()}
     assert final == {1: "u1", 2: "b2"}
+    rejects = extract_stream.current_rejects(spark, root).collect()
+    assert [(r.kind, r.card_pos) for r in rejects] == [("card", 3)]
+    assert "image" in rejects[0].reason and rejects[0].html
