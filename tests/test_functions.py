@@ -66,3 +66,17 @@ def test_unicode_strip_and_length(spark):
     assert _one_col(spark, samples, strip_text) == ["a b", "\u200bx", "y"]
     assert _one_col(spark, ["ab  ", "e\u0301\u00a0\t", "\U0001f600 "],
                     text_length) == [2, 2, 1]
+
+
+def test_storage_rounding_matches_shortest_text_half_up(spark):
+    from decimal import ROUND_HALF_UP, Decimal
+
+    rng = random.Random(11)
+    values = []
+    for _ in range(20_000):
+        n = rng.randrange(1, 7)
+        values.append(sum(rng.randrange(1, 10**6) / 100 for _ in range(n)) / n)
+    values += [x / 1000 for x in range(1, 20_000, 3)]
+    got = _one_col(spark, values, to_stored_money, "double")
+    want = [Decimal(repr(v)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP) for v in values]
+    assert got == want
