@@ -44,11 +44,11 @@ def rebuild_star_schema_all_scope(spark: SparkSession, root: str, load_ts=None)
 
 
 def run_catalog_etl(spark: SparkSession, tables_dir: str, root: str, crawl_id: int,
-                    load_ts) -> DataFrame:
+                    load_ts, stop_after: int | None = None) -> DataFrame:
     """Extract, clean, stage and load one crawl; one row per stage with its count."""
     pages = read_table(spark, tables_dir, "catalog_pages").filter(F.col("crawl_id") == crawl_id)
     records = extraction.extract(pages).records
-    load = etl.run_crawl(spark, root, records, load_ts)
+    load = etl.run_crawl(spark, root, records, load_ts, crawl_id, stop_after)
     for stage, n in load.as_rows():
         log.info("crawl %s %s: %d", crawl_id, stage, n)
     return etl.stage_counts(spark, load)

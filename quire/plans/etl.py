@@ -179,11 +179,27 @@ def clean_with_counts(records: DataFrame) -> tuple[DataFrame, dict[str, int]]:
     return flagged.drop("net_violation", "list_violation"), counts
 
 
-def run_crawl(spark: SparkSession, root: str, records: DataFrame, load_ts) -> CrawlLoad:
+def run_crawl(spark: SparkSession, root: str, records: DataFrame, load_ts,
+              crawl_id: int | None = None, stop_after: int | None = None) -> CrawlLoad:
     """Clean one crawl's records, stage them and load that batch into the star schema.
 
     If the staging checks fail nothing is written and ``BatchRejected`` propagates.
+    All rows are planned and checked first, then appended table by table under the
+    store's load ledger, so a run stopped half way is finished by the next run on the
+    store instead of being written twice; a crawl finished that way is not loaded again.
+    ``stop_after`` stops after that many table appends (to exercise a restart).
     """
+    from quire.plans.resume import Ledger, finish_interrupted, plan_status, publish_plan
+
+    store.create_warehouse(spark, root)
+    ledger = Ledger(spark, root)
+    for run_id in finish_interrupted(spark, root, ledger, stop_after):
+        done = plan_status(spark, root, run_id)
+        if crawl_id is not None and "extracted" in done.columns:
+            row = done.filter(F.col("crawl_id") == crawl_id).first()
+            if row is not None:
+                return CrawlLoad(row.extracted, row.cleaned, row.staged, row.facts,
+                                 row.net_repairs, row.list_repairs)
     records = cut_lineage(records.select(*[c for c in records.columns if c != "crawl_id"]))
     extracted = records.count()
     if extracted == 0:
@@ -191,12 +207,25 @@ def run_crawl(spark: SparkSession, root: str, records: DataFrame, load_ts) -> Cr
         return CrawlLoad(0, 0, 0, 0, 0, 0)
     cleaned, counts = clean_with_counts(records)
     log.info("extracted %d, cleaned %d", extracted, counts["cleaned"])
-    staged = load_staging(spark, root, cleaned, load_ts)
-    facts = build_star_schema(spark, root, load_ts=load_ts, batch=staged)
-    n_staged, n_facts = staged.count(), facts.count()
-    log.info("staged %d, facts %d", n_staged, n_facts)
-    return CrawlLoad(extracted, counts["cleaned"], n_staged, n_facts,
+    violations = staging_rule_violations(cleaned, ("page_no", "card_pos")).limit(5).collect()
+    if violations:
+        raise BatchRejected(f"batch refused by staging checks, e.g. {violations[0].asDict()}")
+    current = tables(spark, root)
+    staged = staging_rows(cleaned, current["raw_books"], load_ts)
+    star = plan_star_batch(staged, current, load_ts)
+    check_star_batch(star, current)
+    load = CrawlLoad(extracted, counts["cleaned"], staged.count(), star.facts.count(),
                      counts["net_repairs"], counts["list_repairs"])
+    status = spark.createDataFrame(
+        [(crawl_id, "loaded", load_ts, load.staged, load.facts, load.extracted, load.cleaned,
+          load.net_repairs, load.list_repairs)],
+        "crawl_id bigint, status string, load_ts timestamp_ntz, staged bigint, facts bigint, "
+        "extracted bigint, cleaned bigint, net_repairs bigint, list_repairs bigint")
+    plan = {"raw_books": staged, **star.members, "books_details": star.details,
+            "books_fact": star.facts, "status": status}
+    publish_plan(spark, root, ledger, plan, stop_after)
+    log.info("staged %d, facts %d", load.staged, load.facts)
+    return load
 
 
 def stage_counts(spark: SparkSession, load: CrawlLoad) -> DataFrame:

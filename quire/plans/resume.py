@@ -175,6 +175,36 @@ def _publish(spark: SparkSession, root: str, ledger: Ledger, run_id: str, stop_a
     ledger.add([(run_id, "published", None, None, None, None, None, None, None, None)])
 
 
+def finish_interrupted(spark: SparkSession, root: str, ledger: Ledger,
+                       stop_after: int | None = None) -> list[str]:
+    """Publish what is left of every planned but unpublished run; returns their ids."""
+    entries = ledger.read()
+    planned = {r.run_id for r in entries.filter(F.col("entry") == "planned").collect()}
+    published = {r.run_id for r in entries.filter(F.col("entry") == "published").collect()}
+    unfinished = sorted(planned - published)
+    for run_id in unfinished:
+        log.info("finishing interrupted run %s", run_id)
+        _publish(spark, root, ledger, run_id, stop_after)
+    return unfinished
+
+
+def plan_status(spark: SparkSession, root: str, run_id: str) -> DataFrame:
+    """The per-crawl status rows a plan recorded (with any extra counts it carries)."""
+    return spark.read.parquet(_plan_dir(root, run_id, STATUS))
+
+
+def publish_plan(spark: SparkSession, root: str, ledger: Ledger, plan: dict[str, DataFrame],
+                 stop_after: int | None = None) -> str:
+    """Write ``plan`` (rows per table plus ``status``) to a plan folder, record it, then
+    append it table by table under the ledger; returns the run id."""
+    run_id = uuid.uuid4().hex
+    for name, df in plan.items():
+        df.write.mode("errorifexists").parquet(_plan_dir(root, run_id, name))
+    ledger.add([(run_id, "planned", None, None, None, None, None, None, None, None)])
+    _publish(spark, root, ledger, run_id, stop_after)
+    return run_id
+
+
 def resume_crawl_loads(spark: SparkSession, pages: DataFrame, root: str,
                        stop_after: int | None = None) -> DataFrame:
     """Load all crawls not yet recorded, finishing an interrupted run first.
@@ -184,23 +214,13 @@ def resume_crawl_loads(spark: SparkSession, pages: DataFrame, root: str,
     """
     store.create_warehouse(spark, root)
     ledger = Ledger(spark, root)
-    entries = ledger.read()
-    planned = {r.run_id for r in entries.filter(F.col("entry") == "planned").collect()}
-    published = {r.run_id for r in entries.filter(F.col("entry") == "published").collect()}
-    for run_id in sorted(planned - published):
-        log.info("finishing interrupted run %s", run_id)
-        _publish(spark, root, ledger, run_id, stop_after)
+    finish_interrupted(spark, root, ledger, stop_after)
     recorded = ledger.read().filter(F.col("entry") == "crawl").select("crawl_id")
     pending = pages.join(recorded, "crawl_id", "left_anti")
     if pending.limit(1).count() > 0:
         current = {t: store.read_store_table(spark, root, t) for t in PUBLISH_ORDER}
         plan = plan_crawls(pending, current)
         check_plan(plan, current)
-        run_id = uuid.uuid4().hex
-        for name, df in plan.items():
-            df.write.mode("errorifexists").parquet(_plan_dir(root, run_id, name))
-        ledger.add([(run_id, "planned", None, None, None, None, None, None, None, None)])
-        _publish(spark, root, ledger, run_id, stop_after)
+        publish_plan(spark, root, ledger, plan, stop_after)
     crawls = ledger.read().filter(F.col("entry") == "crawl")
     return crawls.select("crawl_id", "status", "load_ts", "staged", "facts")
-

@@ -120,3 +120,23 @@ def test_resume_matches_one_crawl_at_a_time_and_survives_a_stop(spark, scratch,
     expected = _snapshot(spark, seq)
     assert _snapshot(spark, once) == expected
     assert _snapshot(spark, stopped) == expected
+
+
+def test_one_crawl_load_finishes_after_a_stop(spark, scratch, sf001):
+    pages = read_table(spark, sf001, "catalog_pages")
+    first = pages.groupBy("crawl_id").agg(F.min("fetched_at").alias("f"),
+                                          F.max("fetched_at").alias("l")).orderBy("f").first()
+    whole = os.path.join(scratch, "whole")
+    _copy(spark, sf001, whole)
+    counts = {r.stage: r.row_count for r in
+              loads.run_catalog_etl(spark, sf001, whole, first.crawl_id, first.l).collect()}
+    assert counts["staged"] > 0 and counts["facts"] >= counts["staged"]
+
+    stopped = os.path.join(scratch, "stopped")
+    _copy(spark, sf001, stopped)
+    with pytest.raises(InterruptedError):
+        loads.run_catalog_etl(spark, sf001, stopped, first.crawl_id, first.l, stop_after=2)
+    again = {r.stage: r.row_count for r in
+             loads.run_catalog_etl(spark, sf001, stopped, first.crawl_id, first.l).collect()}
+    assert again == counts
+    assert _snapshot(spark, stopped) == _snapshot(spark, whole)
