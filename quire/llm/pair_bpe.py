@@ -23,6 +23,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 from tokenizers import Tokenizer
 
 from quire.llm.arrow import map_slices
@@ -224,6 +225,7 @@ def encode_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     existing column of that name is replaced. Null and blank texts get an empty array."""
     shared = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
     kept = docs.drop("token_ids")
+    names = [*kept.columns, "token_ids"]
 
     def run(batches):
         for batch in batches:
@@ -233,9 +235,9 @@ def encode_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
                 ids += [np.frombuffer(x, np.int32) for x, _ in encoder.encode(some)]
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[:-1], pa.array(ids, pa.list_(pa.int32()))],
-                names=[*kept.columns, "token_ids"])
+                names=names)
 
-    schema = kept.schema.add("token_ids", "array<int>")
+    schema = StructType([*kept.schema, StructField("token_ids", ArrayType(IntegerType()))])
     return kept.withColumn("_bytes", F.col("text").cast("binary")).mapInArrow(run, schema)
 
 

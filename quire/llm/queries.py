@@ -7,8 +7,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quire.llm import boilerplate_lines, curve_search, mixing, pair_bpe, quality_model, quality_rules
 from quire.llm import near_duplicates as copies
-from quire.llm import pair_bpe, token_counts, token_files
+from quire.llm import token_counts, token_files
 from quire.session import checkpoint_dir
 
 
@@ -44,3 +45,34 @@ def token_file_checksums(spark: SparkSession, folder: str) -> DataFrame:
     token_files.write_token_files(_table(spark, folder, "documents"),
                                   _tokenizer("word_bpe_49k.json"), path)
     return token_files.token_checksums(spark, path)
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document by a classifier learned from the labelled ones."""
+    docs = _table(spark, folder, "documents")
+    model = quality_model.train_quality_model(docs, _table(spark, folder, "labels"))
+    return quality_model.score_quality(docs, model)
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document a mix by source weights takes."""
+    return mixing.words_taken(_table(spark, folder, "documents"))
+
+
+def boilerplate_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that it shares with many sources."""
+    return boilerplate_lines.remove_boilerplate(_table(spark, folder, "documents")).select(
+        "doc_id", "text", "n_lines", "n_removed")
+
+
+def quality_rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Text statistics of every document and the verdict of base and learned rules."""
+    judged, _ = quality_rules.apply_quality_rules(_table(spark, folder, "documents"),
+                                                  _table(spark, folder, "labels"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines",
+                         "n_repeat_words", "base_failed", "kept")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector."""
+    return curve_search.nearest(_table(spark, folder, "embeddings"), query_every=20)
