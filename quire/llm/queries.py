@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quire.llm import boilerplate_lines, curve_search, mixing, pair_bpe, quality_model, quality_rules
 from quire.llm import near_duplicates as copies
-from quire.llm import token_counts, token_files
+from quire.llm import page_text, token_counts, token_files
 from quire.session import checkpoint_dir
 
 
@@ -76,3 +76,8 @@ def quality_rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth vector."""
     return curve_search.nearest(_table(spark, folder, "embeddings"), query_every=20)
+
+
+def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The article text of every stored page."""
+    return page_text.extract_main_text(_table(spark, folder, "pages"))
