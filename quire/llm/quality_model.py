@@ -116,7 +116,8 @@ def fit_quality_model(rows: list[np.ndarray], good: np.ndarray) -> QualityModel:
         unseen = np.zeros(len(rows), dtype=bool)
     fit = [row for row, skip in zip(rows, unseen, strict=True) if not skip]
     ratios = class_ratios(fit, good[~unseen])
-    values = [ratios[row] / (np.sqrt(np.square(ratios[row]).sum()) or 1.0) for row in fit]
+    values = [(ratios[row] / (np.sqrt(np.square(ratios[row]).sum()) or 1.0)).astype(np.float32)
+              for row in fit]
     weights, bias = dual_coordinate_descent(fit, values, good[~unseen])
     model = QualityModel(ratios, weights * ratios, bias, 1.0, 0.0)
     tried = unseen if unseen.any() else ~unseen
