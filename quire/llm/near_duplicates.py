@@ -28,8 +28,8 @@ from quire.session import cut_lineage
 
 #: Posting lists with more documents are handled as families.
 SHORT_LIST = 16
-#: Shingles in one block of a family.
-BLOCK_SHINGLES = 500_000
+#: Shingles and documents in one block of a family, about.
+BLOCK_SHINGLES, BLOCK_DOCUMENTS = 500_000, 1_000
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80,
@@ -158,7 +158,8 @@ def _family_links(families: DataFrame, sets: DataFrame, percent: int) -> DataFra
     blocks of bounded size, and every pair of blocks is one group."""
     members = families.withColumnRenamed("component", "family").join(sets, "node")
     sizes = members.groupBy("family").agg(
-        F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
+        F.ceil(F.greatest(F.sum("n_shingles") / BLOCK_SHINGLES, F.count("*") / BLOCK_DOCUMENTS))
+        .cast("int").alias("blocks"))
     block = F.expr("cast(pmod(xxhash64(node), blocks) as int)")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     grouped = (members.join(sizes, "family").withColumn("block", block).withColumn("other", other)

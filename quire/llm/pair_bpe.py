@@ -29,7 +29,7 @@ from tokenizers import Tokenizer
 from quire.llm.arrow import map_slices
 
 #: Words whose ids a worker remembers from slice to slice.
-CACHED_WORDS = 600_000
+CACHED_WORDS = 300_000
 #: Bytes of text whose new words are merged together.
 SLICE_BYTES = 16_000_000
 

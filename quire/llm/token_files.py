@@ -21,7 +21,7 @@ from tokenizers import Tokenizer
 from quire.llm.arrow import map_slices
 
 #: Words whose ids a worker remembers from slice to slice.
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 500_000
 
 LAYOUT = {
     "parquet.writer.version": "v2",
