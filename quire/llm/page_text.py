@@ -12,6 +12,7 @@ bars, comments and footers, whose labels are known because the page was put toge
 from __future__ import annotations
 
 import random
+from html import escape
 from zlib import crc32
 
 import numpy as np
@@ -83,7 +84,7 @@ MARK = "\ue000"
 def _words(texts: list[str], rng: random.Random, least: int, most: int) -> str:
     words = rng.choice(texts).split()
     start = rng.randrange(len(words))
-    return " ".join(words[start:start + rng.randint(least, most)])
+    return escape(" ".join(words[start:start + rng.randint(least, most)]))
 
 
 def _line(texts: list[str], rng: random.Random) -> str:
@@ -101,7 +102,7 @@ def block_inputs(pages: list[list[Block]]) -> tuple[np.ndarray, ...]:
             words += found
             path_cuts.append(len(paths))
             word_cuts.append(len(words))
-            numbers.append((np.log1p(len(found)) / 5, block.linked / len(block.text),
+            numbers.append((np.log1p(len(found)) / 5, block.linked / max(1, len(block.text)),
                             float(i == 0), 1.0))
     return (np.array(paths, dtype=np.int64), np.array(path_cuts), np.array(words, dtype=np.int64),
             np.array(word_cuts), np.array(numbers, dtype=np.float32).reshape(-1, NUMBERS))
