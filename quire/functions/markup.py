@@ -131,6 +131,12 @@ class _TreeBuilder(HTMLParser):
                 del self._open[i:]
                 return
 
+    def parse_marked_section(self, i, report=1):
+        """Read past marked sections, known or not; they hold no text of the page."""
+        closing = "]]>" if self.rawdata.startswith("<![CDATA[", i) else ">"
+        end = self.rawdata.find(closing, i)
+        return len(self.rawdata) if end < 0 else end + len(closing)
+
     def handle_data(self, data):
         self._open[-1].children.append(data)
 
@@ -180,9 +186,12 @@ def _read_card(article: Element, pos: int, page_url: str) -> dict:
                                        ("star rating", stars), ("availability", stock),
                                        ("image", image)) if node is None]
     if missing:
-        return {"card_pos": pos, "title": None, "price_text": None, "rating_word": None,
-                "availability_text": None, "book_url": None, "book_thumbnail_url": None,
-                "reason": "card without " + ", ".join(missing)}
+        return _malformed_card(pos, "card without " + ", ".join(missing))
+    try:
+        book_url = urljoin(page_url, link.attrs.get("href"))
+        thumbnail_url = urljoin(page_url, image.attrs.get("src"))
+    except ValueError:
+        return _malformed_card(pos, "card with an unreadable link")
     rating = next((c for c in stars.classes() if c != "star-rating"), None)
     return {
         "card_pos": pos,
@@ -190,12 +199,18 @@ def _read_card(article: Element, pos: int, page_url: str) -> dict:
         "price_text": strip(price.text()),
         "rating_word": rating,
         "availability_text": strip(stock.text()),
-        "book_url": urljoin(page_url, link.attrs.get("href")),
-        "book_thumbnail_url": urljoin(page_url, image.attrs.get("src")),
+        "book_url": book_url,
+        "book_thumbnail_url": thumbnail_url,
         "reason": None,
     }
 
 
+def _malformed_card(pos: int, reason: str) -> dict:
+    return {"card_pos": pos, "title": None, "price_text": None, "rating_word": None,
+            "availability_text": None, "book_url": None, "book_thumbnail_url": None,
+            "reason": reason}
+
+
 def read_detail(html: str | None) -> dict:
     """Breadcrumb category, description and attribute table of one detail page.
 

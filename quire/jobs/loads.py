@@ -12,10 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.operators.cleaning import clean_records
+from quire.operators import warehouse as wh
 from quire.operators.history import merge_snapshot, snapshot_changes
 from quire.plans import etl
 from quire.plans import extract as extraction
+from quire.schemas import LOOKUPS
+from quire.session import cut_lineage
 from quire.sources import store
+from quire.sources.jdbc import Database, export_tables
 from quire.sources.tables import read_table
 from quire.sources.versions import VersionedTable
 
@@ -38,6 +42,34 @@ def build_star_schema(spark: SparkSession, root: str, batch_ts=None, load_ts=Non
     return etl.build_star_schema(spark, root, batch_ts=batch_ts, load_ts=load_ts)
 
 
+def append_dimension_members(spark: SparkSession, root: str) -> DataFrame:
+    """Append the staged values that the lookup tables lack; returns the new members."""
+    etl.finish_open_loads(spark, root)
+    lookups = {t: store.read_store_table(spark, root, t) for t in LOOKUPS}
+    staged = store.read_store_table(spark, root, "raw_books")
+    new = cut_lineage(wh.all_new_members(staged, lookups))
+    for dimension, (table, column, _, _) in wh.DIMENSIONS.items():
+        store.append(new.filter(F.col("dimension") == dimension).select(
+            "id", F.col("member").alias(column)), root, table)
+    return new
+
+
+def append_details(spark: SparkSession, root: str, batch_ts=None) -> DataFrame:
+    """Append a details row for each row of a staging batch (default: the latest); returns
+    the appended rows with their staging ids."""
+    etl.finish_open_loads(spark, root)
+    batch = wh.batch_rows(store.read_store_table(spark, root, "raw_books"), batch_ts)
+    new = cut_lineage(wh.details_rows(batch, store.read_store_table(spark, root, "books_details")))
+    store.append(new, root, "books_details")
+    return new
+
+
+def export_to_database(spark: SparkSession, root: str, database: Database) -> DataFrame:
+    """Append what the database lacks of staging and the warehouse tables; one row per table
+    with the rows appended and held."""
+    return export_tables(spark, root, database)
+
+
 def rebuild_star_schema_all_scope(spark: SparkSession, root: str, load_ts=None) -> DataFrame:
     """Two consecutive all-of-staging builds and the table sizes after each."""
     return etl.rebuild_all_scope(spark, root, 2, load_ts)

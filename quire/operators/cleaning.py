@@ -67,12 +67,15 @@ def category_means(df: DataFrame, group: tuple[str, ...] = ("category",),
     """Per non-null group: ``rows`` and the mean of each money column's non-null values.
 
     Values are summed as exact decimals and divided once, so the mean is the same
-    whatever the row order or partitioning.
+    whatever the row order or partitioning. What a decimal can't hold of a value (all of it
+    beyond 10^28, or digits past the tenth decimal) is summed beside them as a double.
     """
     aggs = [F.count(F.lit(1)).alias("rows")]
     for c in columns:
         exact = F.col(c).try_cast(_MEAN_SUM_TYPE)
-        aggs.append((F.try_sum(exact).cast("double") / F.count(exact)).alias(c))
+        rest = F.col(c) - F.coalesce(exact.cast("double"), F.lit(0.0))
+        total = F.coalesce(F.try_sum(exact).cast("double"), F.sum(exact.cast("double")), F.lit(0.0))
+        aggs.append(((total + F.sum(rest)) / F.count(c)).alias(c))
     not_null = None
     for g in group:
         cond = F.col(g).isNotNull()

@@ -84,17 +84,16 @@ def fetch_counts(pages: DataFrame) -> DataFrame:
 def read_fetches(pages: DataFrame) -> DataFrame:
     """Run the reading pass over every stored fetch (only status-200 markup is read).
 
-    Large inputs arrive in many file splits and are read where they lie. An input with
-    fewer splits than the cluster has cores (one big row group) is spread out first,
-    since the reading pass, not the shuffle, is then the cost.
+    Pages are read where they lie. For a table stored as few large row groups, the setting
+    ``spark.quire.readingPartitions`` spreads the markup over that many tasks first.
     """
     _ship_readers()
     described = describe_fetches(pages).withColumn(
         "html", F.when(F.col("status") == 200, F.col("html")))
     spark = pages.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if described.rdd.getNumPartitions() < cores:
-        described = described.repartition(cores * 2)
+    spread = spark.conf.get("spark.quire.readingPartitions", None)
+    if spread:
+        described = described.repartition(int(spread))
     keys = described.select(*_KEYS).schema
     out_schema = pagepass.output_schema(StructType(list(keys.fields)))
     return described.select(*_KEYS, "html").mapInArrow(
@@ -116,22 +115,9 @@ def counting_pages_from_readings(readings: DataFrame) -> DataFrame:
                                     "detail", "rejected_html"])
 
 
-def crawl_sites(counting: DataFrame) -> DataFrame:
-    """One row per crawl: its site, the host holding most of its URLs (ties: the
-    smallest host). A crawl fetches one site; a stray listing URL of another host in
-    the same crawl would otherwise give a second page with the same number."""
-    hosts = (counting.select("crawl_id", url_host("url").alias("host"))
-             .groupBy("crawl_id", "host").agg(F.count(F.lit(1)).alias("__n")))
-    return hosts.groupBy("crawl_id").agg(
-        F.min_by("host", F.struct(-F.col("__n"), F.col("host"))).alias("host"))
-
-
 def listing_pages(counting: DataFrame) -> DataFrame:
-    """Counting listing pages with status 200 of each crawl's site, with card count and
-    next flag."""
-    pages = counting.filter(F.col("kind") == "listing").withColumn("host", url_host("url"))
-    own = pages.join(crawl_sites(counting), ["crawl_id", "host"], "left_semi")
-    return (own.filter(F.col("status") == 200)
+    """Counting listing pages with status 200, with card count and next flag."""
+    return (counting.filter((F.col("kind") == "listing") & (F.col("status") == 200))
             .select("crawl_id", "url", "page_no", "fetched_at", "listing"))
 
 
@@ -190,36 +176,32 @@ def attribute_pairs(counting: DataFrame) -> DataFrame:
 
 
 def reachable_pages(counting: DataFrame) -> DataFrame:
-    """Listing pages the crawler would have visited, per crawl.
+    """Listing pages the crawler would have visited, per crawl and host.
 
     Page N is reachable when pages 1..N all count with status 200 and hold a card and
-    pages 1..N-1 show a next link. Per crawl the first break is the smallest of: the
+    pages 1..N-1 show a next link. Per run the first break is the smallest of: the
     first page that is not usable, one past the first page without a next link, and the
-    first missing page number. Each is a map-side-combined ``min`` per crawl; the
+    first missing page number. Each is a map-side-combined ``min`` per run; the
     missing page is found by an anti-join of page numbers against their successors.
     """
-    listing = (counting.filter((F.col("kind") == "listing") & F.col("page_no").isNotNull()
-                               & (F.col("page_no") >= 1))
-               .withColumn("host", url_host("url"))
-               .join(crawl_sites(counting), ["crawl_id", "host"], "left_semi"))
+    run = ["crawl_id", "host"]
+    listing = (counting.filter((F.col("kind") == "listing") & (F.col("page_no") >= 1))
+               .withColumn("host", url_host("url")))
     usable = (F.col("status") == 200) & F.coalesce(F.col("listing.cards") > 0, F.lit(False))
     has_next = F.coalesce(F.col("listing.has_next"), F.lit(False))
     marks = listing.select(
-        "crawl_id", "page_no",
-        F.when(~usable, F.col("page_no")).alias("__bad"),
+        *run, F.when(~usable, F.col("page_no")).alias("__bad"),
         F.when(usable & ~has_next, F.col("page_no") + 1).alias("__stop"))
-    present = listing.select("crawl_id", "page_no").distinct()
-    successors = present.select("crawl_id", (F.col("page_no") + 1).alias("page_no")).unionByName(
-        present.select("crawl_id").distinct().withColumn("page_no", F.lit(1)))
-    gaps = (successors.join(present, ["crawl_id", "page_no"], "left_anti")
-            .groupBy("crawl_id").agg(F.min("page_no").alias("__gap")))
-    breaks = (marks.groupBy("crawl_id").agg(F.min("__bad").alias("__bad"),
-                                            F.min("__stop").alias("__stop"))
-              .join(gaps, "crawl_id", "left")
-              .select("crawl_id", F.least("__bad", "__stop", "__gap").alias("__break")))
-    pages = listing_pages(counting).join(breaks, "crawl_id")
-    reach = pages.filter(F.col("page_no").isNotNull() & (F.col("page_no") >= 1)
-                         & (F.col("__break").isNull() | (F.col("page_no") < F.col("__break"))))
+    present = listing.select(*run, "page_no").distinct()
+    successors = present.select(*run, (F.col("page_no") + 1).alias("page_no")).unionByName(
+        present.select(*run).distinct().withColumn("page_no", F.lit(1)))
+    gaps = (successors.join(present, [*run, "page_no"], "left_anti")
+            .groupBy(*run).agg(F.min("page_no").alias("__gap")))
+    breaks = (marks.groupBy(*run).agg(F.min("__bad").alias("__bad"), F.min("__stop").alias("__stop"))
+              .join(gaps, run, "left")
+              .select(*run, F.least("__bad", "__stop", "__gap").alias("__break")))
+    pages = listing.filter(F.col("status") == 200).join(breaks, run)
+    reach = pages.filter(F.col("__break").isNull() | (F.col("page_no") < F.col("__break")))
     return reach.select("crawl_id", "page_no", "url", F.col("listing.cards").alias("cards"),
                         F.col("listing.has_next").alias("has_next"))
 
@@ -237,11 +219,11 @@ def card_detail_pairs(counting: DataFrame) -> DataFrame:
         *[F.col(c).alias(f"d_{c}") for c in (
             "category", "product_description", "upc", "product_type", "price_excl_tax",
             "price_incl_tax", "tax", "available_quantity", "no_of_reviews", "malformed")])
-    reach = reachable_pages(counting).select("crawl_id", "page_no",
+    reach = reachable_pages(counting).select("crawl_id", F.col("url").alias("page_url"),
                                              F.lit(True).alias("__reach"))
     paired = (good.join(targets, ["crawl_id", "book_url"], "left")
               .join(details, ["crawl_id", "book_url"], "left")
-              .join(reach, ["crawl_id", "page_no"], "left"))
+              .join(reach, ["crawl_id", "page_url"], "left"))
     # Usable: fetched with status 200 and not marked malformed by the detail reading.
     usable = F.coalesce(F.col("detail_status") == 200, F.lit(False)) & ~F.coalesce(
         F.col("d_malformed"), F.lit(False))

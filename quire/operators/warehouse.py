@@ -92,12 +92,17 @@ def all_new_members(staging: DataFrame, lookups: dict[str, DataFrame]) -> DataFr
     return union_all(frames)
 
 
+def wall_clock(value) -> Column:
+    """A load time (datetime or ISO text) as a literal that no time zone shifts."""
+    return F.lit(value if isinstance(value, str) else value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def batch_rows(staging: DataFrame, batch_ts=None) -> DataFrame:
     """Staging rows of one load: ``batch_ts`` or, by default, the latest load time."""
     if batch_ts is None:
         batch_ts = staging.agg(F.max("created_at")).first()[0]
     # A literal load time reaches the Parquet scan, which skips files of other loads.
-    return staging.filter(F.col("created_at") == F.lit(batch_ts).cast("timestamp_ntz"))
+    return staging.filter(F.col("created_at") == wall_clock(batch_ts))
 
 
 def details_rows(batch: DataFrame, details: DataFrame) -> DataFrame:

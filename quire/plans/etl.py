@@ -14,7 +14,7 @@ import logging
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.operators import warehouse as wh
@@ -35,10 +35,6 @@ class BatchRejected(ValueError):
     """A batch broke a staging constraint; nothing was written."""
 
 
-def _ts(value) -> Column:
-    return F.lit(value).cast("timestamp_ntz")
-
-
 def now() -> dt.datetime:
     """One load time per transaction, taken once on the driver."""
     return dt.datetime.now().replace(tzinfo=None)
@@ -57,6 +53,13 @@ def tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return {t: store.read_store_table(spark, root, t) for t in WAREHOUSE_TABLES}
 
 
+def finish_open_loads(spark: SparkSession, root: str) -> None:
+    """Publish what a stopped crawl load had planned, so no other load takes its ids."""
+    from quire.plans.resume import Ledger, finish_interrupted
+
+    finish_interrupted(spark, root, Ledger(spark, root))
+
+
 # -- staging -----------------------------------------------------------------------------
 
 def staging_rows(cleaned: DataFrame, existing: DataFrame, load_ts) -> DataFrame:
@@ -65,7 +68,7 @@ def staging_rows(cleaned: DataFrame, existing: DataFrame, load_ts) -> DataFrame:
     fixed before anything is written."""
     ranked = assign_dense_ids(cleaned, ["page_no", "card_pos"], max_id(existing))
     rows = ranked.withColumns({c: F.col(c).cast("decimal(10,2)") for c in MONEY_COLUMNS}) \
-        .withColumn("created_at", _ts(load_ts))
+        .withColumn("created_at", wh.wall_clock(load_ts))
     return rows.select(*[F.col(f.name).cast(f.dataType) for f in RAW_BOOKS.fields])
 
 
@@ -81,6 +84,7 @@ def load_staging(spark: SparkSession, root: str, cleaned: DataFrame, load_ts=Non
     if found:
         raise BatchRejected(f"batch refused by staging checks, e.g. {found[0].asDict()}")
     store.create_if_absent(spark, root, "raw_books")
+    finish_open_loads(spark, root)
     existing = store.read_store_table(spark, root, "raw_books")
     rows = staging_rows(cleaned, existing, load_ts)
     store.append(rows, root, "raw_books")
@@ -107,7 +111,7 @@ def plan_star_batch(batch: DataFrame, current: dict[str, DataFrame], load_ts) ->
     details_new = wh.details_rows(batch, current["books_details"])
     details_after = current["books_details"].unionByName(
         details_new.select(*current["books_details"].columns))
-    facts = wh.fact_rows(batch, details_after, lookups_after, _ts(load_ts))
+    facts = wh.fact_rows(batch, details_after, lookups_after, wh.wall_clock(load_ts))
     order = [F.col("staging_id"), F.col("books_details_id").asc_nulls_first()]
     facts = assign_dense_ids(facts, order, max_id(current["books_fact"]))
     return StarBatch(members, details_new.drop("staging_id"),
@@ -142,6 +146,7 @@ def build_star_schema(spark: SparkSession, root: str, batch_ts=None, load_ts=Non
     so details and facts of books loaded before are added again.
     """
     store.create_warehouse(spark, root)
+    finish_open_loads(spark, root)
     current = tables(spark, root)
     if batch is None:
         staged = current["raw_books"]
@@ -195,7 +200,7 @@ def run_crawl(spark: SparkSession, root: str, records: DataFrame, load_ts,
     ledger = Ledger(spark, root)
     for run_id in finish_interrupted(spark, root, ledger, stop_after):
         done = plan_status(spark, root, run_id)
-        if crawl_id is not None and "extracted" in done.columns:
+        if crawl_id is not None:
             row = done.filter(F.col("crawl_id") == crawl_id).first()
             if row is not None:
                 return CrawlLoad(row.extracted, row.cleaned, row.staged, row.facts,

@@ -56,8 +56,8 @@ def crawl_summary(pages: DataFrame, counting: DataFrame) -> DataFrame:
     c = counting
     listing = c.filter(F.col("kind") == "listing").groupBy("crawl_id").agg(
         F.count(F.lit(1)).alias("listing_pages"))
-    reach = ops.reachable_pages(c).select("crawl_id", "page_no")
-    reach_cards = (ops.cards(c).join(reach, ["crawl_id", "page_no"], "left_semi")
+    reach = ops.reachable_pages(c).select("crawl_id", F.col("url").alias("page_url"))
+    reach_cards = (ops.cards(c).join(reach, ["crawl_id", "page_url"], "left_semi")
                    .groupBy("crawl_id").agg(F.count(F.lit(1)).alias("cards"),
                                             F.count_if("malformed").alias("rejected_cards")))
     reach_pages = reach.groupBy("crawl_id").agg(F.count(F.lit(1)).alias("reachable_pages"))
@@ -77,41 +77,28 @@ def crawl_summary(pages: DataFrame, counting: DataFrame) -> DataFrame:
                                     for n in counts], "first_fetch", "last_fetch")
 
 
-def crawl_hosts(pages: DataFrame) -> DataFrame:
-    """One row per crawl: its site (the host of most of its stored rows; ties: the
-    smallest host) and its first and last fetch over all its stored rows."""
-    per_host = pages.groupBy("crawl_id", url_host("url").alias("host")).agg(
-        F.count(F.lit(1)).alias("__n"), F.min("fetched_at").alias("__first"),
-        F.max("fetched_at").alias("__last"))
-    return per_host.groupBy("crawl_id").agg(
-        F.min_by("host", F.struct(-F.col("__n"), F.col("host"))).alias("host"),
-        F.min("__first").alias("first_fetch"), F.max("__last").alias("last_fetch"))
-
-
 def site_history(pages: DataFrame, records: DataFrame) -> DataFrame:
-    """Per site: crawls, crawls with records, first and last fetch, records and
-    distinct UPCs seen."""
-    crawls = crawl_hosts(pages)
-    per_crawl = records.groupBy("crawl_id").agg(F.count(F.lit(1)).alias("__records"))
-    upcs = (records.filter(F.col("upc").isNotNull()).join(crawls.select("crawl_id", "host"),
-                                                          "crawl_id")
-            .select("host", "upc").distinct().groupBy("host")
-            .agg(F.count(F.lit(1)).alias("distinct_upcs")))
-    joined = crawls.join(per_crawl, "crawl_id", "left")
-    out = joined.groupBy("host").agg(
-        F.count(F.lit(1)).alias("crawls"),
-        F.count_if(F.col("__records").isNotNull()).alias("crawls_with_records"),
-        F.min("first_fetch").alias("first_crawl"), F.max("last_fetch").alias("last_crawl"),
-        F.coalesce(F.sum("__records"), F.lit(0)).cast("long").alias("records"))
-    return out.join(upcs, "host", "left").select(
+    """Per site: crawls, crawls with records, first and last fetch of its stored pages,
+    records and distinct UPCs seen. A record belongs to the site of its book's page."""
+    stored = pages.groupBy(url_host("url").alias("host")).agg(
+        F.count_distinct("crawl_id").alias("crawls"), F.min("fetched_at").alias("first_crawl"),
+        F.max("fetched_at").alias("last_crawl"))
+    seen = records.groupBy(url_host("book_url").alias("host")).agg(
+        F.count_distinct("crawl_id").alias("crawls_with_records"),
+        F.count(F.lit(1)).alias("records"), F.count_distinct("upc").alias("distinct_upcs"))
+    counted = {c: F.coalesce(F.col(c), F.lit(0)).cast("long")
+               for c in ("crawls_with_records", "records", "distinct_upcs")}
+    return stored.join(seen, "host", "left").withColumns(counted).select(
         "host", "crawls", "crawls_with_records", "first_crawl", "last_crawl", "records",
-        F.coalesce("distinct_upcs", F.lit(0)).cast("long").alias("distinct_upcs"))
+        "distinct_upcs")
 
 
 def catalogue_changes(pages: DataFrame, records: DataFrame) -> DataFrame:
-    """Each crawl with records against its site's previous crawl: books added,
+    """Each crawl with records against its site's previous crawl with records: books added,
     removed, repriced and kept (a book is a UPC; its first record stands)."""
-    crawls = crawl_hosts(pages)
+    times = pages.groupBy("crawl_id").agg(F.min("fetched_at").alias("first_fetch"))
+    crawls = (records.groupBy("crawl_id").agg(F.min(url_host("book_url")).alias("host"))
+              .join(times, "crawl_id"))
     # One row per crawl: ordering the crawls of a site touches no page or record rows.
     site = Window.partitionBy("host").orderBy("first_fetch", "crawl_id")
     order = crawls.select("crawl_id", "host",
@@ -131,8 +118,7 @@ def catalogue_changes(pages: DataFrame, records: DataFrame) -> DataFrame:
                    & ~F.col("__new").eqNullSafe(F.col("__old"))).alias("repriced"),
         F.count_if(F.col("__new").isNotNull() & F.col("__old").isNotNull()
                    & F.col("__new").eqNullSafe(F.col("__old"))).alias("kept"))
-    with_records = records.select("crawl_id").distinct()
-    return (order.join(with_records, "crawl_id", "left_semi").join(counts, "crawl_id", "left")
+    return (order.join(counts, "crawl_id", "left")
             .select("crawl_id", "host", "previous_crawl_id",
                     *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
                       for c in ("added", "removed", "repriced", "kept")]))

@@ -11,7 +11,7 @@ staged row matches details rows of earlier crawls and of its own crawl only.)
 The planned rows are written to a plan folder first, then each table's rows are
 appended. A ledger in the store records the plan, an *intent* (id range) before each
 append and *done* after it; a restart publishes what is left of an unfinished plan,
-recognising an append that committed before its *done* was recorded by its id range.
+appending the planned rows whose ids are not in the table yet.
 Crawls recorded as loaded or failed are never planned again.
 """
 
@@ -79,7 +79,8 @@ def plan_crawls(pages: DataFrame, current: dict[str, DataFrame]) -> dict[str, Da
     ``status`` frame: one row per crawl with loaded/failed and its counts."""
     order = cut_lineage(crawl_order(pages))
     records = page_records(cut_lineage(counting_pages(pages)))
-    cleaned = cut_lineage(clean_records(records, group=("crawl_id",)))
+    records = cut_lineage(records)
+    cleaned = cut_lineage(clean_records(records, group=("crawl_id",), with_flags=True))
     failed = (staging_rule_violations(cleaned, ("crawl_id", "page_no", "card_pos"))
               .select("crawl_id").distinct())
     ok = cleaned.join(failed, "crawl_id", "left_anti").join(order, "crawl_id")
@@ -115,16 +116,22 @@ def plan_crawls(pages: DataFrame, current: dict[str, DataFrame]) -> dict[str, Da
     facts = assign_dense_ids(facts, order_cols, max_id(current["books_fact"]))
     plan["books_fact"] = facts.select(*TABLES["books_fact"].fieldNames())
 
+    extracted_n = records.groupBy("crawl_id").agg(F.count(F.lit(1)).alias("extracted"))
+    cleaned_n = cleaned.groupBy("crawl_id").agg(
+        F.count(F.lit(1)).alias("cleaned"), F.count_if("net_violation").alias("net_repairs"),
+        F.count_if("list_violation").alias("list_repairs"))
     staged_n = staged.groupBy("crawl_id").agg(F.count(F.lit(1)).alias("staged"))
     facts_n = (facts.join(staged.select(F.col("id").alias("staging_id"), "crawl_id"), "staging_id")
                .groupBy("crawl_id").agg(F.count(F.lit(1)).alias("facts")))
     plan[STATUS] = (order.join(failed.withColumn("__failed", F.lit(True)), "crawl_id", "left")
                     .join(staged_n, "crawl_id", "left").join(facts_n, "crawl_id", "left")
+                    .join(extracted_n, "crawl_id", "left").join(cleaned_n, "crawl_id", "left")
                     .select("crawl_id",
                             F.when(F.col("__failed"), F.lit("failed")).otherwise(F.lit("loaded"))
                             .alias("status"), "load_ts",
-                            F.coalesce("staged", F.lit(0)).cast("long").alias("staged"),
-                            F.coalesce("facts", F.lit(0)).cast("long").alias("facts")))
+                            *[F.coalesce(c, F.lit(0)).cast("long").alias(c)
+                              for c in ("staged", "facts", "extracted", "cleaned", "net_repairs",
+                                        "list_repairs")]))
     return plan
 
 
@@ -150,20 +157,19 @@ def _publish(spark: SparkSession, root: str, ledger: Ledger, run_id: str, stop_a
         if table in done:
             continue
         rows = spark.read.schema(TABLES[table]).parquet(_plan_dir(root, run_id, table))
-        if table in intents:
+        resumed = table in intents
+        if resumed:
             intent = intents[table]
         else:
             bounds = rows.agg(F.min("id"), F.max("id")).first()
             ledger.add([(run_id, "intent", table, None, None, None, None, None, bounds[0], bounds[1])])
             intent = ledger.read().filter((F.col("run_id") == run_id) & (F.col("entry") == "intent")
                                           & (F.col("name") == table)).first()
-        present = False
         if intent.first_id is not None:
-            present = (store.read_store_table(spark, root, table)
-                       .filter(F.col("id").between(intent.first_id, intent.last_id)).limit(1)
-                       .count() > 0)
-        if not present and intent.first_id is not None:
-            store.append(rows, root, table)
+            # A stop inside the append may have left some of the rows in the table.
+            there = (store.read_store_table(spark, root, table).select("id")
+                     .filter(F.col("id").between(intent.first_id, intent.last_id)))
+            store.append(rows.join(there, "id", "left_anti") if resumed else rows, root, table)
         ledger.add([(run_id, "done", table, None, None, None, None, None, None, None)])
         if stop_after is not None and n + 1 >= stop_after:
             raise InterruptedError(f"stopped after publishing {table}")
@@ -215,8 +221,10 @@ def resume_crawl_loads(spark: SparkSession, pages: DataFrame, root: str,
     store.create_warehouse(spark, root)
     ledger = Ledger(spark, root)
     finish_interrupted(spark, root, ledger, stop_after)
-    recorded = ledger.read().filter(F.col("entry") == "crawl").select("crawl_id")
-    pending = pages.join(recorded, "crawl_id", "left_anti")
+    pending = pages
+    if store.exists(spark, ledger.path):
+        recorded = ledger.read().filter(F.col("entry") == "crawl").select("crawl_id")
+        pending = pages.join(recorded, "crawl_id", "left_anti")
     if pending.limit(1).count() > 0:
         current = {t: store.read_store_table(spark, root, t) for t in PUBLISH_ORDER}
         plan = plan_crawls(pending, current)

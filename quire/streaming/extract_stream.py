@@ -44,9 +44,9 @@ def apply_batch(root: str, batch: DataFrame, batch_id: int) -> None:
     readings = ops.read_fetches(batch).withColumn("batch_id", F.lit(batch_id).cast("long"))
     readings.write.mode("append").partitionBy("crawl_id").parquet(_path(root, READINGS))
     touched = batch.select("crawl_id").distinct()
-    log = spark.read.parquet(_path(root, READINGS))
-    crawl_readings = log.join(F.broadcast(touched), "crawl_id", "left_semi") \
-        if touched.count() <= 10_000 else log.join(touched, "crawl_id", "left_semi")
+    # Naming the crawls lets the scan skip the partitions of all others.
+    crawls = [row.crawl_id for row in touched.collect()]
+    crawl_readings = spark.read.parquet(_path(root, READINGS)).filter(F.col("crawl_id").isin(crawls))
     counting = ops.counting_pages_from_readings(crawl_readings.drop("batch_id"))
     counting = counting.persist()
     version = F.lit(batch_id).cast("long").alias("version")

@@ -7,7 +7,7 @@ import pytest
 from quire.jobs import cleaning as jobs
 from quire.oracle import duckdb_rows
 
-from conftest import assert_same_rows
+from tablecheck import assert_same_rows
 
 PAIRS = [
     ("dedup_scraped_records", jobs.DEDUP_SCRAPED_RECORDS_SQL),

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from urllib.parse import urlsplit
+
 import pytest
 
 from quire.jobs import pages
 from quire.oracle import duckdb_rows
 
-from conftest import assert_same_rows
+from tablecheck import assert_same_rows
 
 
 @pytest.mark.parametrize("name", ["page_index", "fetch_status_counts"])
@@ -35,10 +37,11 @@ def test_cards_split_into_records_and_orphans(odd_reading):
 
     from quire.operators import pages as ops
 
-    keys = ["crawl_id", "page_no", "card_pos"]
-    reach = ops.reachable_pages(odd_reading).select("crawl_id", "page_no")
+    # A crawl may hold pages of several hosts with the same number; the book tells them apart.
+    keys = ["crawl_id", "page_no", "card_pos", "book_url"]
+    reach = ops.reachable_pages(odd_reading).select("crawl_id", F.col("url").alias("page_url"))
     good = (ops.cards(odd_reading).filter(~F.col("malformed"))
-            .join(reach, ["crawl_id", "page_no"], "left_semi").select(*keys))
+            .join(reach, ["crawl_id", "page_url"], "left_semi").select(*keys))
     recs = ops.records(odd_reading).select(*keys)
     pairs = ops.card_detail_pairs(odd_reading)
     orphans = pairs.filter(F.col("reachable") & ~F.col("usable")).select(*keys)
@@ -50,11 +53,11 @@ def test_cards_split_into_records_and_orphans(odd_reading):
 def test_reachable_pages_form_a_prefix(odd_reading):
     from quire.operators import pages as ops
 
-    by_crawl = {}
+    runs = {}
     for r in ops.reachable_pages(odd_reading).collect():
-        by_crawl.setdefault(r.crawl_id, []).append(r.page_no)
+        runs.setdefault((r.crawl_id, urlsplit(r.url).netloc), []).append(r.page_no)
         assert r.cards > 0
-    for pages_seen in by_crawl.values():
+    for pages_seen in runs.values():
         assert sorted(pages_seen) == list(range(1, len(pages_seen) + 1))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quire.jobs import staging, warehouse
 from quire.oracle import duckdb_rows
 
-from conftest import assert_same_rows
+from tablecheck import assert_same_rows
 
 PAIRS = [
     (staging, "profile_staging"), (staging, "staging_row_counts"),
