@@ -9,8 +9,10 @@ columns never touches the tokens.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from pathlib import Path
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +23,10 @@ from tokenizers import Tokenizer
 from quire.llm.arrow import map_slices
 
 #: Words whose ids a worker remembers from slice to slice.
-CACHED_WORDS = 500_000
+CACHED_WORDS = 700_000
+#: Bytes of text whose new words are encoded together.
+SLICE_BYTES = 12_000_000
+WORD_END = re.compile(rb"(?<=[a-z])([.,])(?!\S)")
 
 LAYOUT = {
     "parquet.writer.version": "v2",
@@ -37,25 +42,43 @@ LAYOUT = {
 
 class WordTokens:
     """Ids by the tokenizers library for a file whose pre-tokenizer drops white space. Words
-    are then encoded independently, so each distinct word is encoded once."""
+    are then encoded independently, so each distinct word is encoded once. Where the file also
+    ignores case and parts words from full stops and commas, so does the list of words."""
 
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task for each core
         self.tokenizer = Tokenizer.from_str(definition)
-        if "".join(self.tokenizer.encode("a \n b", add_special_tokens=False).tokens).split() != \
-                "".join(self.tokenizer.encode(["a", "b"], is_pretokenized=True,
-                                              add_special_tokens=False).tokens).split():
+        self.model = self.tokenizer.model
+        if self._ids(["a \n b"]) != self._ids(["a", "b"]):
             raise ValueError("the tokenizer doesn't drop white space")
+        self.folds = (self._ids(["Ab, cD."]) == self._ids(["ab", ",", "cd", "."])
+                      == [token.id for x in ("ab", ",", "cd", ".") for token in self.model.tokenize(x)])
+        self.special = [token.content.lower().encode()
+                        for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.words: dict[bytes, bytes] = {}
 
-    def encode(self, texts: list[bytes | None]) -> list[bytes]:
-        """Ids of each text as little-endian unsigned 32-bit integers."""
-        new = set()
-        for text in texts:
-            new.update(set((text or b"").split()).difference(self.words))
-        new = list(new)
-        for start in range(0, len(new), 50_000):
-            some = new[start:start + 50_000]
+    def _ids(self, words: list[str]) -> list[int]:
+        return self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False).ids
+
+    def split(self, text: bytes | None) -> list[bytes]:
+        """Words that give the text's ids one after the other."""
+        text = text or b""
+        # Combining marks (U+0300 to U+036F) join small and capital letters differently.
+        if self.folds and b"\xcc" not in text and b"\xcd" not in text:
+            folded = text.lower()
+            if not any(special in folded for special in self.special):
+                text = WORD_END.sub(rb" \1", folded)
+        return text.split()
+
+    def learn(self, words: list[bytes]) -> None:
+        """Encode words into the cache. Words of small letters need no normalizing."""
+        plain = [word for word in words if self.folds and word.isalpha() and word.islower()]
+        for word in plain:
+            ids = [token.id for token in self.model.tokenize(word.decode())]
+            self.words[word] = pack(f"<{len(ids)}I", *ids)
+        others = [word for word in words if word not in self.words]
+        for start in range(0, len(others), 50_000):
+            some = others[start:start + 50_000]
             coded = self.tokenizer.encode([word.decode() for word in some], is_pretokenized=True,
                                           add_special_tokens=False)
             packed = np.array(coded.ids, dtype="<u4").tobytes()
@@ -63,7 +86,13 @@ class WordTokens:
                                         np.arange(len(some) + 1))).tolist()
             for word, begin, end in zip(some, cuts[:-1], cuts[1:], strict=True):
                 self.words[word] = packed[begin:end]
-        out = [b"".join(map(self.words.__getitem__, (text or b"").split())) for text in texts]
+
+    def encode(self, texts: list[bytes | None]) -> list[bytes]:
+        """Ids of each text as little-endian unsigned 32-bit integers."""
+        parted = [self.split(text) for text in texts]
+        new = set().union(*parted).difference(self.words)
+        self.learn(list(new))
+        out = [b"".join(map(self.words.__getitem__, words)) for words in parted]
         if len(self.words) > CACHED_WORDS:  # frequent words were met early; these may go
             for word in new:
                 del self.words[word]
@@ -98,8 +127,8 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, path: str, end_id: i
 
     ordered = (docs.select("doc_id", F.col("text").cast("binary").alias("text"))
                .repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text"))
-    map_slices(ordered, encode, "doc_id long, n_tokens long, tokens array<int>", 1
-               ).write.options(**LAYOUT).parquet(path)
+    map_slices(ordered, encode, "doc_id long, n_tokens long, tokens array<int>", 1,
+               SLICE_BYTES).write.options(**LAYOUT).parquet(path)
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
