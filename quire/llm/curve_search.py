@@ -54,9 +54,10 @@ def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
 
 
 def top_matches(queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray, ids: np.ndarray,
-                k: int) -> pd.DataFrame:
-    """The ``k`` best rows of each query but itself, ties to the smaller id. Scores are summed
-    the same way for every pair, so equal vectors score the same."""
+                k: int, worst: np.ndarray | None = None) -> pd.DataFrame:
+    """The ``k`` best rows of each query but itself, ties to the smaller id, without those below
+    the query's ``worst`` find so far. Scores are summed the same way for every pair, so equal
+    vectors score the same."""
     rough = queries @ rows.T
     rough[query_ids[:, None] == ids[None, :]] = -np.inf
     found = []
@@ -66,6 +67,8 @@ def top_matches(queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray, id
         near = np.flatnonzero((scores >= least - 1e-9 * (1 + abs(least))) & (scores > -np.inf))
         exact = (rows[near] * queries[i]).sum(axis=1)
         best = np.lexsort((ids[near], -exact))[:k]
+        if worst is not None:
+            best = best[exact[best] >= worst[i]]
         found.append((np.full(len(best), query_ids[i]), ids[near][best], exact[best]))
     columns = [np.concatenate(part) for part in zip(*found, strict=True)] if found else [[]] * 3
     return pd.DataFrame(dict(zip(("query_id", "vec_id", "score"), columns, strict=True)))
@@ -165,7 +168,8 @@ def _in_windows(keyed: DataFrame, query_every: int, k: int, window: int) -> Data
 
 
 def _in_blocks(keyed: DataFrame, seeds: DataFrame, query_every: int, k: int) -> DataFrame:
-    """Search the blocks that could improve on a query's worst find, and add the finds so far."""
+    """Search the blocks that could hold a vector as good as a query's worst find so far. What is
+    as good as that, the finds so far included, comes back."""
     total = keyed.count()
     count = -(-total // BLOCK_ROWS)
     blocks = cut_lineage(keyed.select("vec_id", "packed", F.col("keys")[0].alias("key"))
@@ -191,7 +195,7 @@ def _in_blocks(keyed: DataFrame, seeds: DataFrame, query_every: int, k: int) ->
     numbers = F.explode(F.sequence(F.lit(0), F.lit(chunks - 1)))
     visits = (outlines.withColumn("chunk", numbers)
               .groupBy("chunk").cogroup(queries.groupBy("chunk"))
-              .applyInPandas(_visits, "chunk int, block int, vec_id long, packed binary"))
+              .applyInPandas(_visits, "chunk int, block int, vec_id long, packed binary, worst double"))
     visits = cut_lineage(visits)
     needed = visits.select(F.col("chunk").alias("visitor"), F.col("block").alias("visited")).distinct()
 
@@ -199,7 +203,8 @@ def _in_blocks(keyed: DataFrame, seeds: DataFrame, query_every: int, k: int) ->
         if not len(queries_here) or not len(rows_here):
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
         return top_matches(_rows(queries_here["packed"].tolist()), queries_here["vec_id"].to_numpy(),
-                           _rows(rows_here["packed"].tolist()), rows_here["vec_id"].to_numpy(), k)
+                           _rows(rows_here["packed"].tolist()), rows_here["vec_id"].to_numpy(), k,
+                           queries_here["worst"].to_numpy())
 
     return (visits.groupBy("chunk", "block")
             .cogroup(blocks.join(needed, F.col("block") == F.col("visited"))
@@ -210,7 +215,7 @@ def _in_blocks(keyed: DataFrame, seeds: DataFrame, query_every: int, k: int) ->
 def _visits(outlines: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
     """Which blocks each query of a chunk has to visit."""
     if not len(outlines) or not len(queries):
-        return pd.DataFrame({"chunk": [], "block": [], "vec_id": [], "packed": []})
+        return pd.DataFrame({"chunk": [], "block": [], "vec_id": [], "packed": [], "worst": []})
     rows, centres = _rows(queries["packed"].tolist()), _rows(outlines["centre"].tolist())
     lengths = np.sqrt(np.square(rows).sum(axis=1))
     most = rows @ centres.T + lengths[:, None] * outlines["radius"].to_numpy()[None, :]
@@ -219,7 +224,7 @@ def _visits(outlines: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"chunk": queries["chunk"].to_numpy()[query],
                          "block": outlines["block"].to_numpy()[block],
                          "vec_id": queries["vec_id"].to_numpy()[query],
-                         "packed": queries["packed"].to_numpy()[query]})
+                         "packed": queries["packed"].to_numpy()[query], "worst": worst[query]})
 
 
 def _best(found: DataFrame, k: int) -> DataFrame:
