@@ -31,7 +31,7 @@ from quire.llm.arrow import map_slices
 #: Words whose ids a worker remembers from slice to slice.
 CACHED_WORDS = 300_000
 #: Bytes of text whose new words are merged together.
-SLICE_BYTES = 16_000_000
+SLICE_BYTES = 6_000_000
 
 
 class PairIndexEncoder:
@@ -212,7 +212,7 @@ _encoders: dict[str, PairIndexEncoder] = {}
 
 
 def _encoder(definition: str) -> PairIndexEncoder:
-    """The worker's encoder for this definition; its cache lasts from task to task."""
+    """The worker's encoder for this definition, until ``_encoders`` is cleared."""
     key = hashlib.sha256(definition.encode()).hexdigest()
     if key not in _encoders:
         _encoders.clear()
@@ -236,6 +236,7 @@ def encode_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[:-1], pa.array(ids, pa.list_(pa.int32()))],
                 names=names)
+        _encoders.clear()  # a worker lives on through other stages, which need the memory
 
     schema = StructType([*kept.schema, StructField("token_ids", ArrayType(IntegerType()))])
     return kept.withColumn("_bytes", F.col("text").cast("binary")).mapInArrow(run, schema)
