@@ -62,3 +62,9 @@ def clean_all_crawls(spark: SparkSession, tables_dir: str) -> DataFrame:
 def check_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per crawl, cleaned records that staging would refuse, with the offending value."""
     return plan.bounds_by_crawl(_extraction(spark, tables_dir).records)
+
+
+def site_book_lifecycle(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each book of a site: first and last listing, gaps, and whether it is still listed."""
+    pages = _pages(spark, tables_dir)
+    return plan.book_lifecycle(pages, plan.extract(pages).records)

@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.operators.cleaning import clean_records
+from quire.operators import star
 from quire.operators import warehouse as wh
-from quire.operators.history import merge_snapshot, snapshot_changes
+from quire.operators.history import (details_by_load, details_versions, merge_snapshot,
+                                     snapshot_changes, update_details_versions)
 from quire.plans import etl
 from quire.plans import extract as extraction
 from quire.schemas import LOOKUPS
@@ -112,3 +114,40 @@ def resume_crawl_loads(spark: SparkSession, tables_dir: str, root: str,
     from quire.plans.resume import resume_crawl_loads as resume
 
     return resume(spark, read_table(spark, tables_dir, "catalog_pages"), root, stop_after)
+
+
+def keep_details_history(spark: SparkSession, root: str, history_root: str) -> DataFrame:
+    """Bring the versioned details table under ``history_root`` up to date with staging.
+
+    Each published state records the largest staging id it covers; a run reads only rows with
+    larger ids and numbers the versions of their books anew, so late loads correct versions
+    written before. Returns one row per version of a book.
+    """
+    history = VersionedTable(spark, history_root)
+    staged = store.read_store_table(spark, root, "raw_books")
+    versions, covered = history.current()
+    if covered is None:
+        result = details_versions(details_by_load(staged))
+    else:
+        result = update_details_versions(versions, staged.filter(F.col("id") > F.lit(covered)))
+    published = history.publish(result, staged.agg(F.max("id")).first()[0])
+    return published.withColumn("loads", F.size("load_times").cast("long")).drop("load_times")
+
+
+def compact_warehouse(spark: SparkSession, root: str, repaired_root: str) -> DataFrame:
+    """Merge repeated details rows of a book and variants of a category name.
+
+    Writes ``books_details`` and ``category_info`` without the merged rows, and ``books_fact``
+    pointing at the kept ones without facts that thereby repeat, as new tables under
+    ``repaired_root``; the store itself stays as it is. Returns the repaired facts.
+    """
+    etl.finish_open_loads(spark, root)
+    fact, details, categories = (store.read_store_table(spark, root, t)
+                                 for t in ("books_fact", "books_details", "category_info"))
+    books = cut_lineage(star.details_merge(details))
+    names = cut_lineage(star.category_merge(categories))
+    for table, rows in (("books_details", star.kept_rows(details, books)),
+                        ("category_info", star.kept_rows(categories, names)),
+                        ("books_fact", star.repointed_facts(fact, books, names))):
+        store.write_table(rows, store.store_path(repaired_root, table), "errorifexists")
+    return store.read_store_table(spark, repaired_root, "books_fact")

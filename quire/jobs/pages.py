@@ -98,3 +98,8 @@ def orphan_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
               .otherwise(F.lit("malformed")))
     return pairs.select("crawl_id", "page_no", "card_pos", "book_url", reason.alias("reason"),
                         F.col("detail_status").alias("status"))
+
+
+def plan_refetches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each crawl must still fetch to be complete."""
+    return ops.missing_fetches(_counting(spark, tables_dir))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.operators import profile as ops
-from quire.operators.history import latest_rows, price_changes
+from quire.operators.history import availability_changes, latest_rows, price_changes
 from quire.sources.tables import read_table
 
 PROFILED = ops.PROFILED_COLUMNS
@@ -155,3 +155,33 @@ WITH r AS (SELECT *, row_number() OVER (PARTITION BY title, upc ORDER BY created
 SELECT title, upc, id, price, rating, availability, category, book_url, book_thumbnail_url,
        product_description, product_type, price_excl_tax, price_incl_tax, tax, available_quantity,
        no_of_reviews, created_at, loads FROM r WHERE rn = 1"""
+
+
+def book_availability_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every load in which a book came into stock or went out of it."""
+    return availability_changes(_staging(spark, tables_dir))
+
+
+BOOK_AVAILABILITY_HISTORY_SQL = """
+WITH r AS (SELECT title, upc, created_at, coalesce(availability, false) AS in_stock, available_quantity AS q
+           FROM raw_books WHERE upc IS NOT NULL
+           QUALIFY row_number() OVER (PARTITION BY title, upc, created_at ORDER BY id) = 1),
+l AS (SELECT *, lag(created_at) OVER w AS previous_at, lag(in_stock) OVER w AS before, lag(q) OVER w AS old_quantity
+      FROM r WINDOW w AS (PARTITION BY title, upc ORDER BY created_at))
+SELECT title, upc, created_at, previous_at, in_stock, old_quantity, q AS new_quantity
+FROM l WHERE before <> in_stock"""
+
+#: The table that ``loads.keep_details_history`` keeps.
+BUILD_DETAILS_HISTORY_SQL = """
+WITH r AS (SELECT title, upc, created_at, {'a': product_description, 'b': book_url, 'c': book_thumbnail_url,
+                  'd': no_of_reviews} AS v
+           FROM raw_books WHERE upc IS NOT NULL
+           QUALIFY row_number() OVER (PARTITION BY title, upc, created_at ORDER BY id) = 1),
+s AS (SELECT *, CAST(row_number() OVER w = 1 OR v IS DISTINCT FROM lag(v) OVER w AS INTEGER) AS starts
+      FROM r WINDOW w AS (PARTITION BY title, upc ORDER BY created_at)),
+n AS (SELECT *, CAST(sum(starts) OVER (PARTITION BY title, upc ORDER BY created_at) AS INTEGER) AS version FROM s),
+g AS (SELECT title, upc, version, arg_min(v, created_at) AS v, min(created_at) AS valid_from, count(*) AS loads
+      FROM n GROUP BY title, upc, version)
+SELECT title, upc, version, v.a AS product_description, v.b AS book_url, v.c AS book_thumbnail_url,
+       v.d AS no_of_reviews, valid_from,
+       lead(valid_from) OVER (PARTITION BY title, upc ORDER BY version) AS valid_to, loads FROM g"""

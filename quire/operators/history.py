@@ -75,3 +75,63 @@ def price_changes(staging: DataFrame) -> DataFrame:
                             & ~F.col("old_price").eqNullSafe(F.col("new_price")))
     return changed.select("title", "upc", "created_at", "previous_at", "old_price", "new_price",
                           (F.col("new_price") - F.col("old_price")).alias("change"))
+
+
+def availability_changes(staging: DataFrame) -> DataFrame:
+    """Per book, each load whose in-stock flag differs from that of the previous load carrying
+    the book, with the quantities of both. A book's row in a load is its smallest id; a null
+    availability counts as not in stock."""
+    row = F.struct(F.coalesce("availability", F.lit(False)).alias("in_stock"),
+                   F.col("available_quantity").alias("quantity"))
+    per_load = (staging.filter(F.col("upc").isNotNull()).groupBy("title", "upc", "created_at")
+                .agg(F.min_by(row, F.col("id")).alias("now")))
+    w = Window.partitionBy("title", "upc").orderBy("created_at")
+    lagged = per_load.withColumns({"previous_at": F.lag("created_at").over(w),
+                                   "before": F.lag("now").over(w)})
+    return (lagged.filter(F.col("before.in_stock") != F.col("now.in_stock"))
+            .select("title", "upc", "created_at", "previous_at", "now.in_stock",
+                    F.col("before.quantity").alias("old_quantity"),
+                    F.col("now.quantity").alias("new_quantity")))
+
+
+DETAIL_VALUES = ("product_description", "book_url", "book_thumbnail_url", "no_of_reviews")
+
+
+def details_by_load(staging: DataFrame) -> DataFrame:
+    """Per book and load the descriptive values of the row with the smallest id."""
+    return (staging.filter(F.col("upc").isNotNull()).groupBy("title", "upc", "created_at")
+            .agg(F.min_by(F.struct(*DETAIL_VALUES), F.col("id")).alias("details")))
+
+
+def details_versions(by_load: DataFrame) -> DataFrame:
+    """Number the versions of each book from ``details_by_load`` rows: a version starts at the
+    first load and wherever a value differs from the book's load before. ``load_times`` holds
+    the loads a version covers, ``valid_to`` is the start of the next version."""
+    book = Window.partitionBy("title", "upc")
+    in_time = book.orderBy("created_at")
+    starts = ~F.lag("details").over(in_time).eqNullSafe(F.col("details"))
+    versions = (by_load.withColumn("starts", starts.cast("int"))
+                .withColumn("version", F.sum("starts").over(in_time).cast("int"))
+                .groupBy("title", "upc", "version")
+                .agg(F.min_by("details", "created_at").alias("details"),
+                     F.array_sort(F.collect_list("created_at")).alias("load_times"))
+                .withColumn("valid_from", F.col("load_times")[0]))
+    return versions.select(
+        "title", "upc", "version", "details.*", "valid_from",
+        F.lead("valid_from").over(book.orderBy("version")).alias("valid_to"), "load_times")
+
+
+def update_details_versions(versions: DataFrame, new_rows: DataFrame) -> DataFrame:
+    """Bring versions up to date with staged rows of larger ids than those they were made of.
+
+    Only books among the new rows are numbered anew, from the loads that their versions list,
+    so a late load splits or extends versions as if it had come in time.
+    """
+    book, load = ["title", "upc"], ["title", "upc", "created_at"]
+    new = details_by_load(new_rows)
+    books = new.select(*book).distinct()
+    known = versions.join(books, book, "left_semi").select(
+        *book, F.explode("load_times").alias("created_at"), F.struct(*DETAIL_VALUES).alias("details"))
+    added = new.join(known.select(*load), load, "left_anti")
+    return (versions.join(books, book, "left_anti")
+            .unionByName(details_versions(known.unionByName(added))))

@@ -262,3 +262,35 @@ def rejects(counting: DataFrame) -> DataFrame:
         "crawl_id", "url", F.lit("detail").alias("kind"), F.lit(None).cast("int").alias("card_pos"),
         F.col("rejected_html").alias("html"), F.col("detail.reason").alias("reason"))
     return card_rows.unionByName(detail_rows)
+
+
+def missing_fetches(counting: DataFrame) -> DataFrame:
+    """URLs that a crawl needs and has not fetched with status 200.
+
+    A crawl needs the detail page of every well-formed card on its reachable pages and, per
+    host, the listing page where the run broke off: page 1 if nothing is reachable, else the
+    page that the last reachable one links to. ``status`` and ``fetches`` are those of the
+    URL's stored fetches, ``cards`` counts the cards linking to it.
+    """
+    reach = reachable_pages(counting).withColumn("host", url_host("url"))
+    on_reach = reach.select("crawl_id", F.col("url").alias("page_url"))
+    linked = (cards(counting).filter(~F.col("malformed"))
+              .join(on_reach, ["crawl_id", "page_url"], "left_semi")
+              .groupBy("crawl_id", F.col("book_url").alias("url"))
+              .agg(F.count(F.lit(1)).alias("cards")))
+    hosts = (counting.filter(F.col("kind") == "listing")
+             .select("crawl_id", url_host("url").alias("host")).distinct())
+    last = reach.groupBy("crawl_id", "host").agg(
+        F.max(F.struct("page_no", "has_next")).alias("last"))
+    next_no = (F.when(F.col("last").isNull(), F.lit(1))
+               .when(F.col("last.has_next"), F.col("last.page_no") + 1))
+    broken = (hosts.join(last, ["crawl_id", "host"], "left").withColumn("next_no", next_no)
+              .filter(F.col("next_no").isNotNull())
+              .select("crawl_id", F.format_string("http://%s/catalogue/page-%d.html", "host", "next_no")
+                      .alias("url"), F.lit(0).cast("long").alias("cards")))
+    needed = linked.union(broken).groupBy("crawl_id", "url").agg(F.sum("cards").alias("cards"))
+    stored = counting.select("crawl_id", "url", "status", "fetches")
+    return (needed.join(stored, ["crawl_id", "url"], "left")
+            .filter(F.col("status").isNull() | (F.col("status") != 200))
+            .select("crawl_id", "url", page_kind("url").alias("kind"), "status",
+                    F.coalesce("fetches", F.lit(0)).cast("long").alias("fetches"), "cards"))

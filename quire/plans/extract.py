@@ -124,6 +124,30 @@ def catalogue_changes(pages: DataFrame, records: DataFrame) -> DataFrame:
                       for c in ("added", "removed", "repriced", "kept")]))
 
 
+def book_lifecycle(pages: DataFrame, records: DataFrame) -> DataFrame:
+    """Each book (host and UPC) over the crawls that have records of its host: where it was
+    first and last listed, in how many crawls, how many between lack it, and whether the last
+    crawl lists it. Its title is that of its first card in its last crawl."""
+    times = pages.groupBy("crawl_id").agg(F.min("fetched_at").alias("seen"))
+    recs = records.withColumn("host", url_host("book_url"))
+    # One row per crawl and host: numbering the crawls of a site touches no record rows.
+    site = Window.partitionBy("host")
+    crawls = (recs.select("host", "crawl_id").distinct().join(times, "crawl_id")
+              .withColumns({"number": F.row_number().over(site.orderBy("seen", "crawl_id")),
+                            "last": F.count(F.lit(1)).over(site)}))
+    books = (recs.filter(F.col("upc").isNotNull()).groupBy("host", "upc", "crawl_id")
+             .agg(F.min_by("title", F.struct("page_no", "card_pos", "title")).alias("title"))
+             .join(crawls, ["host", "crawl_id"]))
+    return books.groupBy("host", "upc").agg(
+        F.max_by("title", "number").alias("title"),
+        F.min_by("crawl_id", "number").alias("first_crawl_id"),
+        F.max_by("crawl_id", "number").alias("last_crawl_id"),
+        F.min("seen").alias("first_seen"), F.max("seen").alias("last_seen"),
+        F.count(F.lit(1)).alias("crawls"),
+        (F.max("number") - F.min("number") + 1 - F.count(F.lit(1))).alias("missed"),
+        (F.max("number") == F.max("last")).alias("listed"))
+
+
 def clean_by_crawl(records: DataFrame) -> DataFrame:
     """Clean each crawl's records as a batch of its own (dedup, means and repairs never
     look across crawls)."""
