@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,8 +15,11 @@ from quire.operators import cleaning as ops
 from quire.operators.constraints import staging_rule_violations
 from quire.operators.keys import continue_ids
 from quire.schemas import MONEY_COLUMNS
+from quire.session import cut_lineage
 from quire.sources.tables import read_table
 
+log = logging.getLogger("quire.jobs")
+
 
 def _scraped(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "scraped_books")
@@ -218,7 +223,7 @@ def observed_clean_catalog(spark: SparkSession, tables_dir: str):
     ``net_repairs``, ``list_repairs``). Returns ``(df, read, cleaned)``."""
     read, cleaned = Observation("cleaning_input"), Observation("cleaning")
     scraped = _scraped(spark, tables_dir).observe(read, F.count(F.lit(1)).alias("rows_in"))
-    flagged = ops.clean_records(scraped, with_flags=True).observe(
+    flagged = ops.clean_records(scraped, with_flags=True, materialize=True).observe(
         cleaned, F.count(F.lit(1)).alias("rows_clean"),
         F.count_if("net_violation").alias("net_repairs"),
         F.count_if("list_violation").alias("list_repairs"))
@@ -226,9 +231,13 @@ def observed_clean_catalog(spark: SparkSession, tables_dir: str):
 
 
 def clean_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The cleaned records of the whole scraped table (row counts before and after and
-    the repair counts are observed while it runs; see ``observed_clean_catalog``)."""
-    return observed_clean_catalog(spark, tables_dir)[0]
+    """The cleaned records of the whole scraped table. Logs the row counts before and after
+    and how many rows each price repair changed."""
+    df, read, cleaned = observed_clean_catalog(spark, tables_dir)
+    df = cut_lineage(df)
+    log.info("cleaned %(rows_in)d scraped rows into %(rows_clean)d; repaired %(net_repairs)d net "
+             "and %(list_repairs)d list prices", read.get | cleaned.get)
+    return df
 
 
 def cleaning_report(spark: SparkSession, tables_dir: str) -> DataFrame:

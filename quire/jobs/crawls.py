@@ -3,12 +3,17 @@ cleaning every crawl as its own batch."""
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from quire.plans import extract as plan
+from quire.session import cut_lineage
 from quire.sources.store import write_table
 from quire.sources.tables import read_table
 
+log = logging.getLogger("quire.jobs")
+
 
 def _pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "catalog_pages")
@@ -19,9 +24,17 @@ def _extraction(spark: SparkSession, tables_dir: str) -> plan.Extraction:
 
 
 def extract_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Scraped records of every crawl: usable cards on reachable pages with details."""
-    run = _extraction(spark, tables_dir)
-    return run.records
+    """Scraped records of every crawl: usable cards on reachable pages with details. Logs
+    each crawl's counts of pages, cards, records and rejects."""
+    pages = _pages(spark, tables_dir)
+    run = plan.extract(pages)
+    records = cut_lineage(run.records)
+    for crawl in plan.crawl_summary(pages, run.counting, records).toLocalIterator():
+        log.info("crawl %(crawl_id)s: %(reachable_pages)d of %(listing_pages)d listing pages "
+                 "reachable, %(cards)d cards, %(records)d records, %(rejected_cards)d cards and "
+                 "%(rejected_details)d detail pages set aside, %(failed_details)d failed",
+                 crawl.asDict())
+    return records
 
 
 def crawl_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from quire.functions.money import USD_TO_GBP, to_stored_money, too_large_for_storage, with_pounds
 from quire.functions.text import coerce_quantity, in_stock, rating_number
 from quire.schemas import CLEAN_RECORD, MONEY_COLUMNS, RECORD_FIELDS
+from quire.session import cut_lineage
 
 # Defaults for values a page did not provide.
 DEFAULT_CATEGORY = "Others"
@@ -156,16 +157,21 @@ def fill_defaults(df: DataFrame) -> DataFrame:
 
 
 def imputed_records(records: DataFrame, usd_rate: float = USD_TO_GBP,
-                    group: tuple[str, ...] = (), null_group: str = "keep") -> DataFrame:
+                    group: tuple[str, ...] = (), null_group: str = "keep",
+                    materialize: bool = False) -> DataFrame:
     """Steps 1-4: deduplicated, converted, titled rows with category means filled in.
 
     ``group`` adds keys (such as ``crawl_id``) that split the input into independent
     batches: dedup and means then never look across batches. ``null_group="erase"``
     blanks all four prices of rows without a category (their group takes no part in
     the per-category fill), matching loads made that way; the default keeps them.
+    ``materialize`` writes the titled rows once, so that the means and the rows they fill
+    don't each deduplicate the input.
     """
     deduped = dedup_records(records, extra_group=group).drop("copies")
     titled = drop_untitled(normalize_prices(deduped, usd_rate=usd_rate))
+    if materialize:
+        titled = cut_lineage(titled)
     imputed = impute_category_means(titled, group=(*group, "category"))
     if null_group == "erase":
         imputed = imputed.withColumns({
@@ -177,9 +183,10 @@ def imputed_records(records: DataFrame, usd_rate: float = USD_TO_GBP,
 
 def clean_records(records: DataFrame, usd_rate: float = USD_TO_GBP,
                   tolerance: float = PRICE_TOLERANCE, group: tuple[str, ...] = (),
-                  with_flags: bool = False, null_group: str = "keep") -> DataFrame:
+                  with_flags: bool = False, null_group: str = "keep",
+                  materialize: bool = False) -> DataFrame:
     """The whole cleaning job: scraped records to clean records (steps 1-6)."""
-    imputed = imputed_records(records, usd_rate, group, null_group)
+    imputed = imputed_records(records, usd_rate, group, null_group, materialize)
     coded = apply_codes_and_defaults(imputed)
     if with_flags:
         coded = flag_price_violations(coded, tolerance)

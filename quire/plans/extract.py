@@ -13,6 +13,7 @@ from quire.operators.cleaning import clean_records
 from quire.operators.constraints import staging_rule_violations
 from quire.session import cut_lineage
 
+
 @dataclass
 class Extraction:
     """What one extraction run produces: records, the set-aside input, per-crawl counts."""
@@ -47,34 +48,31 @@ def extract(pages: DataFrame, materialize: bool = True, on_error: str = "set_asi
     elif on_error != "set_aside":
         raise ValueError("on_error must be 'set_aside' or 'fail'")
     records = ops.records(counting)
-    return Extraction(counting, records, rejects, crawl_summary(pages, counting))
+    return Extraction(counting, records, rejects, crawl_summary(pages, counting, records))
 
 
-def crawl_summary(pages: DataFrame, counting: DataFrame) -> DataFrame:
+def crawl_summary(pages: DataFrame, counting: DataFrame, records: DataFrame) -> DataFrame:
     """Per crawl: listing pages, reachable pages, cards and records, rejects, failed
     detail fetches and the first and last fetch time."""
-    c = counting
-    listing = c.filter(F.col("kind") == "listing").groupBy("crawl_id").agg(
-        F.count(F.lit(1)).alias("listing_pages"))
-    reach = ops.reachable_pages(c).select("crawl_id", F.col("url").alias("page_url"))
-    reach_cards = (ops.cards(c).join(reach, ["crawl_id", "page_url"], "left_semi")
-                   .groupBy("crawl_id").agg(F.count(F.lit(1)).alias("cards"),
-                                            F.count_if("malformed").alias("rejected_cards")))
-    reach_pages = reach.groupBy("crawl_id").agg(F.count(F.lit(1)).alias("reachable_pages"))
-    recs = ops.records(c).groupBy("crawl_id").agg(F.count(F.lit(1)).alias("records"))
-    details = c.filter(F.col("kind") == "detail").groupBy("crawl_id").agg(
-        F.count_if((F.col("status") == 200) & F.col("detail.reason").isNotNull()).alias(
+    reach = ops.reachable_pages(counting).select("crawl_id", "url", F.lit(True).alias("reached"))
+    listing, detail = F.col("kind") == "listing", F.col("kind") == "detail"
+    malformed = F.filter("listing.items", lambda card: card["reason"].isNotNull())
+    found = counting.join(reach, ["crawl_id", "url"], "left").groupBy("crawl_id").agg(
+        F.count_if(listing).alias("listing_pages"),
+        F.count("reached").alias("reachable_pages"),
+        F.sum(F.when(F.col("reached"), F.size("listing.items"))).alias("cards"),
+        F.sum(F.when(F.col("reached"), F.size(malformed))).alias("rejected_cards"),
+        F.count_if(detail & (F.col("status") == 200) & F.col("detail.reason").isNotNull()).alias(
             "rejected_details"),
-        F.count_if(F.col("status") != 200).alias("failed_details"))
+        F.count_if(detail & (F.col("status") != 200)).alias("failed_details"))
+    recs = records.groupBy("crawl_id").agg(F.count(F.lit(1)).alias("records"))
     times = pages.groupBy("crawl_id").agg(F.min("fetched_at").alias("first_fetch"),
                                           F.max("fetched_at").alias("last_fetch"))
-    out = times
-    for part in (listing, reach_pages, reach_cards, recs, details):
-        out = out.join(part, "crawl_id", "left")
     counts = ["listing_pages", "reachable_pages", "cards", "records", "rejected_cards",
               "rejected_details", "failed_details"]
-    return out.select("crawl_id", *[F.coalesce(F.col(n), F.lit(0)).cast("long").alias(n)
-                                    for n in counts], "first_fetch", "last_fetch")
+    return times.join(found, "crawl_id", "left").join(recs, "crawl_id", "left").select(
+        "crawl_id", *[F.coalesce(F.col(n), F.lit(0)).cast("long").alias(n) for n in counts],
+        "first_fetch", "last_fetch")
 
 
 def site_history(pages: DataFrame, records: DataFrame) -> DataFrame:

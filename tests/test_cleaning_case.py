@@ -68,3 +68,14 @@ def test_cleaning_is_observed(spark, sf01):
     assert read.get["rows_in"] == spark.read.parquet(f"{sf01}/scraped_books.parquet").count()
     assert cleaned.get["rows_clean"] == n
     assert cleaned.get["net_repairs"] >= 0 and cleaned.get["list_repairs"] >= 0
+
+
+def test_cleaning_job_logs_its_counts(spark, sf01, caplog):
+    from quire.jobs.cleaning import clean_catalog, cleaning_report
+
+    with caplog.at_level("INFO", logger="quire.jobs"):
+        clean_catalog(spark, sf01)
+    counts = cleaning_report(spark, sf01).first()
+    assert caplog.messages == [
+        f"cleaned {counts.rows_in} scraped rows into {counts.rows_clean}; repaired "
+        f"{counts.net_repairs} net and {counts.list_repairs} list prices"]

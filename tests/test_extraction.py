@@ -104,7 +104,7 @@ def test_latest_fetch_wins(spark, counting):
 
 def test_summary_counts(spark, counting):
     pages = spark.createDataFrame(_site(), CATALOG_PAGES)
-    s = {r.crawl_id: r for r in plan.crawl_summary(pages, counting).collect()}
+    s = {r.crawl_id: r for r in plan.crawl_summary(pages, counting, ops.records(counting)).collect()}
     one = s[1]
     assert (one.listing_pages, one.reachable_pages, one.cards, one.records) == (4, 2, 6, 3)
     assert (one.rejected_cards, one.rejected_details) == (2, 1)

@@ -69,3 +69,17 @@ def test_detail_fields_of_malformed_pages_are_empty(odd_reading):
     bad = ops.detail_fields(odd_reading).filter(F.col("malformed"))
     assert bad.filter(F.col("category").isNotNull() | F.col("upc").isNotNull()
                       | F.col("no_of_reviews").isNotNull()).count() == 0
+
+
+def test_extraction_job_logs_each_crawl(spark, odd_dir, caplog):
+    from quire.jobs import crawls
+
+    with caplog.at_level("INFO", logger="quire.jobs"):
+        records = crawls.extract_catalog(spark, odd_dir)
+    counted = dict(records.groupBy("crawl_id").count().collect())
+    summary = crawls.crawl_summary(spark, odd_dir).collect()
+    assert len(caplog.messages) == len(summary)
+    for crawl in summary:
+        assert crawl.records == counted.get(crawl.crawl_id, 0)
+        line, = (x for x in caplog.messages if x.startswith(f"crawl {crawl.crawl_id}:"))
+        assert f" {crawl.cards} cards, {crawl.records} records, " in line
