@@ -235,6 +235,12 @@ def card_detail_pairs(counting: DataFrame) -> DataFrame:
 
 def records(counting: DataFrame) -> DataFrame:
     """Scraped records: usable cards on reachable pages, joined with their details."""
+    return records_by_page(counting).drop("page_url")
+
+
+def records_by_page(counting: DataFrame) -> DataFrame:
+    """``records`` with the ``page_url`` of each card's listing page. A crawl of several hosts
+    repeats page numbers; (crawl_id, page_url, card_pos) is unique."""
     pairs = card_detail_pairs(counting).filter(
         F.col("usable") & F.col("reachable") & F.col("d_malformed").isNotNull())
     return pairs.select(
@@ -246,7 +252,7 @@ def records(counting: DataFrame) -> DataFrame:
         F.col("d_price_excl_tax").alias("price_excl_tax"),
         F.col("d_price_incl_tax").alias("price_incl_tax"), F.col("d_tax").alias("tax"),
         F.col("d_available_quantity").alias("available_quantity"),
-        F.col("d_no_of_reviews").alias("no_of_reviews"))
+        F.col("d_no_of_reviews").alias("no_of_reviews"), "page_url")
 
 
 def rejects(counting: DataFrame) -> DataFrame:

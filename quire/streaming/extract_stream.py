@@ -25,13 +25,18 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from quire.operators import pages as ops
 from quire.schemas import CATALOG_PAGES, CRAWL_RECORDS
 from quire.sources import store
 
 READINGS, RECORDS, REJECTS, VERSIONS = "readings", "records", "rejects", "crawl_versions"
-KEY = ["crawl_id", "page_no", "card_pos"]
+STORED_RECORDS = StructType([*CRAWL_RECORDS.fields, StructField("page_url", StringType()),
+                             StructField("version", LongType())])
+#: The listing page's URL and card_pos name a record of a crawl. Records stored without the URL
+#: are told apart by their page number and book.
+KEY = ["crawl_id", "page_url", "card_pos", "page_no", "book_url"]
 
 
 def _path(root: str, name: str) -> str:
@@ -50,7 +55,7 @@ def apply_batch(root: str, batch: DataFrame, batch_id: int) -> None:
     counting = ops.counting_pages_from_readings(crawl_readings.drop("batch_id"))
     counting = counting.persist()
     version = F.lit(batch_id).cast("long").alias("version")
-    recs = ops.records(counting).select(*CRAWL_RECORDS.fieldNames(), version)
+    recs = ops.records_by_page(counting).select(*CRAWL_RECORDS.fieldNames(), "page_url", version)
     recs.write.mode("append").partitionBy("crawl_id").parquet(_path(root, RECORDS))
     ops.rejects(counting).select("*", version).write.mode("append").partitionBy(
         "crawl_id").parquet(_path(root, REJECTS))
@@ -78,7 +83,7 @@ def current_records(spark: SparkSession, root: str) -> DataFrame:
                 .agg(F.max("version").alias("version")))
     if not store.exists(spark, _path(root, RECORDS)):
         return spark.createDataFrame([], CRAWL_RECORDS)
-    recs = spark.read.parquet(_path(root, RECORDS))
+    recs = spark.read.schema(STORED_RECORDS).parquet(_path(root, RECORDS))
     current = recs.join(versions, ["crawl_id", "version"], "left_semi")
     return current.dropDuplicates(KEY).select(
         *[F.col(f.name).cast(f.dataType) for f in CRAWL_RECORDS.fields])

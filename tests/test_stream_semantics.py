@@ -50,3 +50,20 @@ def test_late_fetches_replace_earlier_ones(spark, scratch):
     rejects = extract_stream.current_rejects(spark, root).collect()
     assert [(r.kind, r.card_pos) for r in rejects] == [("card", 3)]
     assert "image" in rejects[0].reason and rejects[0].html
+
+
+def test_hosts_of_a_crawl_keep_their_cards(spark, scratch):
+    """Two hosts of one crawl both have a page 1 with a card in first place."""
+    rows = []
+    for host in ("one", "two"):
+        site = f"http://{host}.example/catalogue/"
+        rows += [row(1, site + "page-1.html", listing([card("a_1", "Alpha"), card("b_2", "Beta")],
+                                                      next_link=False)),
+                 row(1, site + "a_1/index.html", detail(attrs=[("UPC", host)])),
+                 row(1, site + "b_2/index.html", detail())]
+    source, root = os.path.join(scratch, "in"), os.path.join(scratch, "out")
+    spark.createDataFrame(rows, CATALOG_PAGES).write.parquet(source)
+    extract_stream.start(spark, source, root, os.path.join(scratch, "ckpt"),
+                         files_per_batch=100).awaitTermination()
+    got = sorted(tuple(r) for r in extract_stream.current_records(spark, root).collect())
+    assert len(got) == 4 and got == _batch_records(spark, rows)
