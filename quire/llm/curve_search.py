@@ -14,6 +14,8 @@ the answers exact on any data.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -81,21 +83,28 @@ def nearest(vectors: DataFrame, query_every: int, k: int = 20, curves: int = 4,
 
     Needs ``vec_id`` and ``embedding`` (numbers). Returns ``query_id``, ``rank`` from 1,
     ``vec_id`` and ``score``; fewer ranks if there are fewer candidates. Rows take no part whose
-    id or vector is null, whose vector is zero, holds a null or a non-finite number, or is
-    shorter than the longest. Rows that repeat a vec_id are candidates each, but never for
-    queries of that id. With ``complete=False`` only the windows are searched.
+    id or vector is null, or whose vector is zero or holds a null or a non-finite number. Vectors
+    of different lengths have no inner product, so each is compared with those of its own length.
+    Rows that repeat a vec_id are candidates each, but never for queries of that id. With
+    ``complete=False`` only the windows are searched.
     """
     valid = _valid(vectors)
-    dimensions = valid.agg(F.max(F.size("vector"))).first()[0]
-    if dimensions is None:
+    queries = F.count_if(F.col("vec_id") % query_every == 0)
+    lengths = (valid.groupBy(F.size("vector").alias("length"))
+               .agg(F.count("*").alias("rows"), queries.alias("queries"))
+               .where("rows > 1 and queries > 0").collect())
+    found = []
+    for length in sorted(row["length"] for row in lengths):
+        keyed = cut_lineage(_keyed(valid.where(F.size("vector") == length), length, curves, seed))
+        near = _in_windows(keyed, query_every, k, window)
+        if complete:
+            near = _in_blocks(keyed, cut_lineage(_best(near, k)), query_every, k)
+        found.append(_best(near, k))
+    if not found:
         return vectors.sparkSession.createDataFrame(
             [], "query_id long, rank int, vec_id long, score double")
-    keyed = cut_lineage(_keyed(valid.where(F.size("vector") == dimensions), dimensions, curves,
-                               seed))
-    found = _in_windows(keyed, query_every, k, window)
-    if complete:
-        found = _in_blocks(keyed, cut_lineage(_best(found, k)), query_every, k)
-    return _best(found, k)
+    # An id stored with vectors of several lengths is still one query.
+    return found[0] if len(found) == 1 else _best(reduce(DataFrame.union, found).drop("rank"), k)
 
 
 def _valid(vectors: DataFrame) -> DataFrame:

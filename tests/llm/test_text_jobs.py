@@ -215,6 +215,17 @@ def test_nearest_equal_brute_force(spark):
     assert sorted((r.query_id, r["rank"], r.vec_id) for r in found) == expected
 
 
+def test_vectors_of_another_length_remove_no_others(spark):
+    """One vector is a number too long, and three are shorter."""
+    vectors = [(i, [1.0, float(i), 0.0, 1.0]) for i in range(30)] + [(40, [1.0] * 5)]
+    vectors += [(50, [1.0, 2.0]), (51, [3.0, 1.0]), (52, [1.0, 1.0])]
+    found = curve_search.nearest(spark.createDataFrame(
+        vectors, "vec_id long, embedding array<float>"), 10, k=2).collect()
+    assert sorted((r.query_id, r["rank"], r.vec_id) for r in found) == [
+        (0, 1, 1), (0, 2, 2), (10, 1, 29), (10, 2, 28), (20, 1, 29), (20, 2, 28),
+        (50, 1, 51), (50, 2, 52)]
+
+
 def test_hilbert_neighbours_touch():
     cells = np.array([(x, y, z) for x in range(8) for y in range(8) for z in range(8)])
     keys = curve_search.hilbert_keys(cells, 3)
