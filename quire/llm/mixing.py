@@ -148,10 +148,11 @@ def words_taken(docs: DataFrame, **options) -> DataFrame:
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The documents of the mix with all their columns: one row for each pass that takes a
     document, whole even where the target ends within it. Rows that share a doc_id are repeated
-    alike; rows without doc_id can't be named by the schedule and are left out of the mix."""
-    _, schedule = mixing_schedule(docs, **options)
-    times = (schedule.where("doc_id is not null").groupBy("doc_id")
-             .agg(F.max("pass").alias("_passes")))
-    return (docs.join(times, "doc_id")
+    alike; rows without doc_id are told apart by source and text."""
+    unnamed = F.when(F.col("doc_id").isNull(), F.xxhash64("source", "text"))
+    name = F.struct(F.col("doc_id").alias("id"), unnamed.alias("unnamed"))
+    _, schedule = mixing_schedule(docs.withColumn("doc_id", name), **options)
+    times = schedule.groupBy(F.col("doc_id").alias("_name")).agg(F.max("pass").alias("_passes"))
+    return (docs.withColumn("_name", name).join(times, "_name")
             .withColumn("_pass", F.explode(F.sequence(F.lit(0), F.col("_passes"))))
             .select(*docs.columns))

@@ -140,6 +140,12 @@ def test_mix_meets_targets(docs, rows):
     assert all(abs(taken[s] - target[s]) < 1 and target[s] <= 3 * sizes[s] for s in sizes)
 
 
+def test_mix_takes_documents_without_id(spark):
+    rows = [(None if i % 2 else i, f"text {i}", "en", "site", 6) for i in range(20)]
+    mixed = mixing.mixed_documents(spark.createDataFrame(rows, DOCS)).collect()
+    assert sorted(r.text for r in mixed) == sorted(text for _, text, *_ in rows)
+
+
 def test_targets_are_shared_again():
     assert mixing.share_targets([10, 100, 0], [5, 2, 1]) == pytest.approx([30, 80, 0])
 
