@@ -12,3 +12,12 @@ def test_stages_keep_the_columns_and_encode_all(spark, sf001):
     out = corpus_pipeline.run(spark, sf001)
     assert out.columns == [*docs.columns, "token_ids"] and out.count() > 0
     assert out.where("size(token_ids) = 0 and trim(text) <> ''").count() == 0
+
+
+def test_repeated_rows_and_ids_keep_one_of_each_text(spark):
+    """Made-up texts: a stored twice, and an id that names both a copy of a and another text."""
+    a, b, c = (" ".join(f"{x}{i}" for i in range(40)) for x in "abc")
+    rows = [(1, a), (1, a), (2, a), (3, a), (3, b), (None, c)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()
+    assert sorted(map(tuple, kept), key=lambda r: r[1]) == [(1, a), (3, b), (None, c)]
