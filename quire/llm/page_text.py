@@ -270,19 +270,21 @@ def train_labeller(texts: list[str], passes: int = 6, rate: float = 0.01, seed:
     return model
 
 
-def extract_main_text(pages: DataFrame, sample_pages: int = 200) -> DataFrame:
+def extract_main_text(pages: DataFrame, sample_pages: int = 200,
+                      sample_chars: int = 20_000) -> DataFrame:
     """The article of every page, without menus, notices, adverts, forms and comments.
 
     Needs ``page_id``, ``url`` and ``html``. Returns one row per input row: ``page_id``, ``url``,
     ``text`` (the article's blocks, one a line; empty if there is none) and ``n_chars``. A null
     or empty page has no text. The text of at most ``sample_pages`` pages, drawn by a hash of
-    page_id, reaches the driver to train the labeller.
+    page_id, reaches the driver to train the labeller, the first ``sample_chars`` characters of
+    each; the article itself is taken from the whole page.
     """
     sample = (pages.where("page_id is not null and html is not null")
               .orderBy(F.xxhash64("page_id"), "page_id", "html").limit(sample_pages))
     drawn = sorted(row[0] for row in map_slices(
         sample.select(F.col("html").cast("binary")),
-        lambda columns: [[" ".join(b.text for b in read_blocks(x.decode()))[:20_000]
+        lambda columns: [[" ".join(b.text for b in read_blocks(x.decode()))[:sample_chars]
                           for x in columns[0]]], "text string", 0).collect())
     shared = pages.sparkSession.sparkContext.broadcast(train_labeller(drawn))
 

@@ -261,6 +261,14 @@ def test_main_text(spark):
     assert [b.text for b in read_blocks("a<!-- x -->b<br>c<div>d")] == ["ab c", "d"]
 
 
+def test_training_texts_are_as_long_as_asked(spark, monkeypatch):
+    drawn, train = [], page_text.train_labeller
+    monkeypatch.setattr(page_text, "train_labeller", lambda texts: drawn.extend(texts) or train(["a b"], 1))
+    pages = spark.createDataFrame([(1, "u", "<p>" + "word " * 6000)], "page_id long, url string, html string")
+    page_text.extract_main_text(pages, sample_chars=25_000)
+    assert [len(text) for text in drawn] == [25_000]
+
+
 def test_empty_tables(spark, scratch):
     none = spark.createDataFrame([], DOCS)
     labels = spark.createDataFrame([], "doc_id long, quality int")
