@@ -19,8 +19,9 @@ NEAR = 0.2
 SKETCH_BITS = 12
 
 
-def remove_boilerplate(docs: DataFrame, min_sites: int = 10, site: str = "source") -> DataFrame:
-    """Drop repeats of lines found on at least ``min_sites`` different sites.
+def remove_boilerplate(docs: DataFrame, min_sites: int = 4, site: str = "source") -> DataFrame:
+    """Drop repeats of lines found on at least ``min_sites`` different sites. Lines on fewer
+    sites stay everywhere; the default leaves those that two or three sites share.
 
     Needs ``doc_id``, ``text`` and the ``site`` column; all rows and columns are returned, with
     the shortened ``text``, ``n_lines`` (lines before) and ``n_removed`` added or replaced.

@@ -166,6 +166,12 @@ def test_lines_on_many_sites_stay_once(docs, rows):
     assert sum(r.n_removed for r in found.values()) > 50
 
 
+def test_licence_line_on_four_sites_stays_once(spark):
+    rows = [(i, f"text {i}\nReleased under a licence.", "en", f"site{i}", 0) for i in range(4)]
+    found = boilerplate_lines.remove_boilerplate(spark.createDataFrame(rows, DOCS)).collect()
+    assert sorted((r.doc_id, r.n_removed) for r in found) == [(0, 0), (1, 1), (2, 1), (3, 1)]
+
+
 def labelled(spark, rng):
     """Good texts, and bad ones full of symbols or of repeated words."""
     texts, labels = [], []
