@@ -6,8 +6,10 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from quire.llm import boilerplate_lines, curve_search, mixing, pair_bpe, quality_model, quality_rules
+from quire.llm import (boilerplate_lines, contamination, curve_search, mixing, pair_bpe,
+                       quality_model, quality_rules)
 from quire.llm import near_duplicates as copies
 from quire.llm import page_text, token_counts, token_files
 from quire.session import checkpoint_dir
@@ -81,3 +83,14 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
     """The article text of every stored page."""
     return page_text.extract_main_text(_table(spark, folder, "pages"))
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document stand in ten-word passages of benchmark items, and a
+    checksum of those items' ids."""
+    found = contamination.find_passages(_table(spark, folder, "documents"),
+                                        _table(spark, folder, "benchmark"), width=10)
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"))
