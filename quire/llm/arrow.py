@@ -26,7 +26,9 @@ def map_slices(df: DataFrame, function: Callable[[list[list]], Iterable[Iterable
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, end in _cuts(batch, size_column, slice_bytes):
+            whole = [(0, batch.num_rows)] if batch.num_rows else []
+            for start, end in (whole if size_column is None
+                               else cuts(batch.column(size_column), slice_bytes)):
                 columns = [column.slice(start, end - start).to_pylist()
                            for column in batch.columns]
                 yield _batch(function(columns), names, arrow_types)
@@ -35,21 +37,17 @@ def map_slices(df: DataFrame, function: Callable[[list[list]], Iterable[Iterable
     return df.mapInArrow(run, schema)
 
 
-def _cuts(batch: pa.RecordBatch, size_column: int | None,
-          slice_bytes: int) -> Iterator[tuple[int, int]]:
-    if size_column is None:
-        if batch.num_rows:
-            yield 0, batch.num_rows
-        return
-    sizes = pa.compute.binary_length(batch.column(size_column)).to_pylist()
+def cuts(values: pa.Array, slice_bytes: int) -> Iterator[tuple[int, int]]:
+    """Where slices of about ``slice_bytes`` of a binary column begin and end; a longer value
+    comes alone."""
     start, total = 0, 0
-    for i, size in enumerate(sizes):
+    for i, size in enumerate(pa.compute.binary_length(values).to_pylist()):
         if i > start and total + (size or 0) > slice_bytes:
             yield start, i
             start, total = i, 0
         total += size or 0
-    if start < len(sizes):
-        yield start, len(sizes)
+    if start < len(values):
+        yield start, len(values)
 
 
 def _batch(columns: Iterable, names: list[str], types: list[pa.DataType]) -> pa.RecordBatch:

@@ -12,11 +12,11 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from quire.llm.arrow import cuts
 from quire.llm.phrase_index import PhraseIndex
 from quire.session import cut_lineage
 
@@ -130,7 +130,7 @@ def _search(docs: DataFrame, phrases: Phrases, again: bool) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, end in _cuts(batch.column(text_at)):
+            for start, end in cuts(batch.column(text_at).cast(pa.binary()), SLICE_BYTES):
                 part = batch.slice(start, end - start)
                 texts = part.column(text_at).cast(pa.binary()).to_pylist()
                 past = part.columns[-2:] if again else None
@@ -141,19 +141,6 @@ def _search(docs: DataFrame, phrases: Phrases, again: bool) -> DataFrame:
     return docs.select(*kept.columns, *(["items", "spans"] if again else [])).mapInArrow(run, schema)
 
 
-def _cuts(texts: pa.Array) -> Iterator[tuple[int, int]]:
-    """Slices of about ``SLICE_BYTES``; a longer text comes alone."""
-    sizes = pa.compute.fill_null(pa.compute.binary_length(texts.cast(pa.binary())), 0).to_numpy()
-    start, total = 0, 0
-    for i, size in enumerate(sizes.tolist()):
-        if i > start and total + size > SLICE_BYTES:
-            yield start, i
-            start, total = i, 0
-        total += size
-    if start < len(sizes):
-        yield start, len(sizes)
-
-
 def _found(texts: list[bytes | None], phrases: Phrases, past: list[pa.Array] | None) -> list[pa.Array]:
     """The new columns for some texts, added to the ``items`` and ``spans`` found before."""
     codes = [phrases.codes(text or b"") for text in texts]
@@ -181,15 +168,15 @@ def _found(texts: list[bytes | None], phrases: Phrases, past: list[pa.Array] | N
     hits = np.bincount(owner, last - first, len(texts)).astype(np.int64)
     first = first - starts[owner]
     last = last - starts[owner]
-    cuts = np.searchsorted(owner, np.arange(len(texts) + 1))
-    places = [_characters(texts[i], first[cuts[i]:cuts[i + 1]], last[cuts[i]:cuts[i + 1]])
+    held = np.searchsorted(owner, np.arange(len(texts) + 1))
+    places = [_characters(texts[i], first[held[i]:held[i + 1]], last[held[i]:held[i + 1]])
               for i in np.unique(owner).tolist()]
     begin, end = np.concatenate(places, axis=1) if places else np.empty((2, 0))
     spans = pa.StructArray.from_arrays(
         [pa.array(column, pa.int32()) for column in
          (first, last - first, begin.astype(np.int64), end.astype(np.int64))], fields=list(SPAN))
     return [pa.array(sizes), pa.array(hits), pa.array(map(sorted, items), pa.list_(pa.string())),
-            pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), spans)]
+            pa.ListArray.from_arrays(pa.array(held, pa.int32()), spans)]
 
 
 def _add_items(items: list[set[str]], doc: np.ndarray, window: np.ndarray, phrases: Phrases) -> None:

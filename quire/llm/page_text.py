@@ -26,6 +26,8 @@ PATH_BUCKETS, WORD_BUCKETS, EMBEDDED, HIDDEN = 1024, 512, 12, 16
 NUMBERS = 4
 #: Pages labelled together, and pages composed for training.
 BATCH, COMPOSED = 128, 1200
+#: Blocks of pages read together, with the padding of shorter pages.
+PADDED_BLOCKS = 60_000
 
 CONTAINERS = ("<article>{}</article>", "<main>{}</main>", "<main><article>{}</article></main>",
               '<div class="content">{}</div>', '<div id="content"><div class="post">{}</div></div>',
@@ -206,8 +208,11 @@ class BlockLabeller:
         together."""
         out = [np.zeros(0, dtype=bool)] * len(pages)
         order = sorted((i for i in range(len(pages)) if pages[i]), key=lambda i: len(pages[i]))
-        for start in range(0, len(order), BATCH):
-            some = order[start:start + BATCH]
+        while order:
+            size = 1
+            while size < min(BATCH, len(order)) and (size + 1) * len(pages[order[size]]) <= PADDED_BLOCKS:
+                size += 1
+            some, order = order[:size], order[size:]
             scores, _ = self._run([pages[i] for i in some])
             cuts = np.cumsum([len(pages[i]) for i in some])[:-1]
             for i, found in zip(some, np.split(scores > 0.5, cuts), strict=True):

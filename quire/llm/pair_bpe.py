@@ -26,19 +26,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 from tokenizers import Tokenizer
 
-from quire.llm.arrow import map_slices
+from quire.llm.arrow import cuts, map_slices
 
 #: Words whose ids a worker remembers from slice to slice.
 CACHED_WORDS = 300_000
-#: Bytes of text whose new words are merged together.
-SLICE_BYTES = 6_000_000
+#: Bytes of text whose new words are merged together; fewer where whole rows are carried along.
+SLICE_BYTES, ROW_SLICE_BYTES = 6_000_000, 2_000_000
 
 
 class PairIndexEncoder:
     """Encode and decode texts by the vocabulary and merges of a ``tokenizers`` JSON file
-    whose pre-tokenizer never joins text across white space (``definition`` is its text)."""
+    whose pre-tokenizer never joins text across white space (``definition`` is its text). Without
+    ``decodes`` it only gives ids, for less memory."""
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, decodes: bool = True):
         spec = json.loads(definition)
         model = spec["model"]
         if (model["type"] != "BPE" or model.get("dropout") or model.get("byte_fallback")
@@ -49,7 +50,8 @@ class PairIndexEncoder:
         self.normalizer, self.pre_tokenizer = library.normalizer, library.pre_tokenizer
         vocab, end = model["vocab"], model["end_of_word_suffix"]
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        self.names = {i: token.encode() for token, i in [*vocab.items(), *self.special.items()]}
+        self.names = {i: token.encode() for token, i in [*vocab.items(), *self.special.items()]
+                      if decodes}
         self.split_special = re.compile("(" + "|".join(map(re.escape, self.special)) + ")")
         self.inner = np.full(1024, -1, dtype=np.int64)
         self.last = np.full(1024, -1, dtype=np.int64)
@@ -97,7 +99,7 @@ class PairIndexEncoder:
 
     def _remember(self, words: list[bytes], ids: np.ndarray, cuts: np.ndarray) -> None:
         packed, cuts = ids.astype("<u4").tobytes(), cuts.tolist()
-        names = list(map(self.names.__getitem__, ids.tolist()))
+        names = list(map(self.names.__getitem__, ids.tolist())) if self.names else []
         for word, begin, end in zip(words, cuts[:-1], cuts[1:], strict=True):
             self.words[word] = packed[4 * begin:4 * end], b" ".join(names[begin:end])
 
@@ -183,7 +185,7 @@ class PairIndexEncoder:
 
     def encode(self, texts: list[bytes | None]) -> list[tuple[bytes, bytes]]:
         """Each text's ids as little-endian unsigned 32-bit integers, and its tokens joined by
-        spaces, which is the decoded text of a tokenizer without a decoder."""
+        spaces, which is the decoded text of a tokenizer without a decoder (if this one decodes)."""
         new = set()
         for text in texts:
             new.update(set((text or b"").split()).difference(self.words))
@@ -208,15 +210,15 @@ def _every_other(at: np.ndarray, follow: np.ndarray) -> np.ndarray:
     return at[(np.arange(len(at)) - run) % 2 == 0]
 
 
-_encoders: dict[str, PairIndexEncoder] = {}
+_encoders: dict[tuple[str, bool], PairIndexEncoder] = {}
 
 
-def _encoder(definition: str) -> PairIndexEncoder:
+def _encoder(definition: str, decodes: bool) -> PairIndexEncoder:
     """The worker's encoder for this definition, until ``_encoders`` is cleared."""
-    key = hashlib.sha256(definition.encode()).hexdigest()
+    key = hashlib.sha256(definition.encode()).hexdigest(), decodes
     if key not in _encoders:
         _encoders.clear()
-        _encoders[key] = PairIndexEncoder(definition)
+        _encoders[key] = PairIndexEncoder(definition, decodes)
     return _encoders[key]
 
 
@@ -225,21 +227,22 @@ def encode_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     existing column of that name is replaced. Null and blank texts get an empty array."""
     shared = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
     kept = docs.drop("token_ids")
-    names = [*kept.columns, "token_ids"]
+    names, text_at = [*kept.columns, "token_ids"], kept.columns.index("text")
 
     def run(batches):
         for batch in batches:
-            texts = batch.column(batch.num_columns - 1)
-            encoder, ids = _encoder(shared.value), []
-            for some in _bounded(texts):
-                ids += [np.frombuffer(x, np.int32) for x, _ in encoder.encode(some)]
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:-1], pa.array(ids, pa.list_(pa.int32()))],
-                names=names)
+            texts = batch.column(text_at).cast(pa.binary())
+            for start, end in cuts(texts, ROW_SLICE_BYTES):
+                coded = _encoder(shared.value, False).encode(texts.slice(start, end - start).to_pylist())
+                ends = np.cumsum([0, *(len(ids) // 4 for ids, _ in coded)])
+                flat = np.frombuffer(b"".join([ids for ids, _ in coded]), np.int32)
+                yield pa.RecordBatch.from_arrays(
+                    [*batch.slice(start, end - start).columns,
+                     pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat))], names=names)
         _encoders.clear()  # a worker lives on through other stages, which need the memory
 
     schema = StructType([*kept.schema, StructField("token_ids", ArrayType(IntegerType()))])
-    return kept.withColumn("_bytes", F.col("text").cast("binary")).mapInArrow(run, schema)
+    return kept.mapInArrow(run, schema)
 
 
 def round_trip_digests(docs: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -250,7 +253,7 @@ def round_trip_digests(docs: DataFrame, tokenizer_file: str) -> DataFrame:
 
     def digest(columns):
         ids, texts = columns
-        coded = _encoder(shared.value).encode(texts)
+        coded = _encoder(shared.value, True).encode(texts)
         return (ids, [len(x) // 4 for x, _ in coded],
                 [hashlib.sha256(x).hexdigest() for x, _ in coded],
                 [hashlib.sha256(x).hexdigest() for _, x in coded])
@@ -258,16 +261,3 @@ def round_trip_digests(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     return map_slices(docs.select("doc_id", F.col("text").cast("binary")), digest,
                       "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string",
                       1, SLICE_BYTES)
-
-
-def _bounded(texts: pa.Array):
-    some, size = [], 0
-    for text in texts:
-        text = text.as_py()
-        if some and size + len(text or b"") > SLICE_BYTES:
-            yield some
-            some, size = [], 0
-        some.append(text)
-        size += len(text or b"")
-    if some:
-        yield some
