@@ -76,6 +76,6 @@ FROM catalog_pages GROUP BY crawl_id, url HAVING count(*) > 1"""
 
 def rejected_reason_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per crawl, kind and reason: how many cards and detail pages were set aside."""
-    counting = cut_lineage(ops.counting_pages(read_table(spark, tables_dir, "catalog_pages")))
+    counting = ops.counting_pages(read_table(spark, tables_dir, "catalog_pages"))
     return ops.rejects(counting).groupBy("crawl_id", "kind", "reason").agg(
         F.count(F.lit(1)).alias("rejects"))

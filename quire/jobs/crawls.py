@@ -81,3 +81,9 @@ def site_book_lifecycle(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each book of a site: first and last listing, gaps, and whether it is still listed."""
     pages = _pages(spark, tables_dir)
     return plan.book_lifecycle(pages, plan.extract(pages).records)
+
+
+def current_site_catalogue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every site's current catalogue: a book stays until a full crawl no longer lists it."""
+    pages = _pages(spark, tables_dir)
+    return plan.current_catalogue(pages, plan.extract(pages).counting)

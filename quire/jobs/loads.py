@@ -7,16 +7,17 @@ the store's tables are Parquet folders named after the tables.
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.operators.cleaning import clean_records
-from quire.operators import star
+from quire.operators import books, star
 from quire.operators import warehouse as wh
 from quire.operators.history import (details_by_load, details_versions, merge_snapshot,
                                      snapshot_changes, update_details_versions)
-from quire.plans import etl
+from quire.plans import batches, etl
 from quire.plans import extract as extraction
 from quire.schemas import LOOKUPS
 from quire.session import cut_lineage
@@ -151,3 +152,41 @@ def compact_warehouse(spark: SparkSession, root: str, repaired_root: str) -> Dat
                         ("books_fact", star.repointed_facts(fact, books, names))):
         store.write_table(rows, store.store_path(repaired_root, table), "errorifexists")
     return store.read_store_table(spark, repaired_root, "books_fact")
+
+
+def backfill_staging_gaps(spark: SparkSession, root: str, repaired_root: str) -> DataFrame:
+    """Fill gaps of staged books from their other loads.
+
+    Writes the whole repaired staging table under ``repaired_root``; the store stays as it is.
+    Returns every row's id, its five descriptive columns and how many of them were filled.
+    """
+    filled = cut_lineage(books.fill_gaps(store.read_store_table(spark, root, "raw_books")))
+    store.write_table(filled.drop("filled"), store.store_path(repaired_root, "raw_books"), "errorifexists")
+    return filled.select("id", *books.GAP_COLUMNS, "filled")
+
+
+def undo_load(spark: SparkSession, root: str, repaired_root: str, batch_ts=None, load_ts=None) -> DataFrame:
+    """Take one load out of staging and the star schema.
+
+    ``batch_ts`` is the load time of its staged rows, ``load_ts`` that of its facts; by default
+    the latest of each. Writes ``raw_books``, ``books_fact`` and ``books_details`` without the
+    load's rows as new tables under ``repaired_root``; the store and the lookups stay as they
+    are. Returns the rows taken out, as table_name and id.
+    """
+    etl.finish_open_loads(spark, root)
+    tables = {t: store.read_store_table(spark, root, t) for t in ("raw_books", "books_details", "books_fact")}
+    times = [wh.wall_clock(given) if given else F.lit(tables[t].agg(F.max("created_at")).first()[0])
+             for given, t in ((batch_ts, "raw_books"), (load_ts, "books_fact"))]
+    taken = {t: cut_lineage(ids) for t, ids in books.rows_of_load(**{
+        "staging": tables["raw_books"], "details": tables["books_details"], "fact": tables["books_fact"],
+        "batch_ts": times[0].cast("timestamp_ntz"), "load_ts": times[1].cast("timestamp_ntz")}).items()}
+    for t, rows in tables.items():
+        store.write_table(rows.join(taken[t], "id", "left_anti").select(*rows.columns),
+                          store.store_path(repaired_root, t), "errorifexists")
+    return reduce(DataFrame.unionByName, [ids.select(F.lit(t).alias("table_name"), "id")
+                                          for t, ids in taken.items()])
+
+
+def load_pending_batches(spark: SparkSession, root: str, stop_after: int | None = None) -> DataFrame:
+    """Load every staging batch that the store's ledger doesn't name yet into the star schema."""
+    return batches.load_pending_batches(spark, root, stop_after)

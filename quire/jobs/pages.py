@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from quire.jobs import sqltext as q
 from quire.operators import pages as ops
-from quire.session import cut_lineage
 from quire.sources.tables import read_table
 
 
@@ -17,7 +16,7 @@ def _pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _counting(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The counting row of every stored URL, read once and checkpointed for reuse."""
-    return cut_lineage(ops.counting_pages(_pages(spark, tables_dir)))
+    return ops.counting_pages(_pages(spark, tables_dir))
 
 
 def page_index(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -51,7 +50,7 @@ FROM catalog_pages GROUP BY ALL"""
 def listing_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every product card of every fetched listing page, with its read fields."""
     return ops.cards(_counting(spark, tables_dir)).select(
-        "crawl_id", "page_no", "card_pos", "title", "price_text", "rating_word",
+        "crawl_id", "page_no", F.col("page_url").alias("url"), "card_pos", "title", "price_text", "rating_word",
         "availability_text", "book_url", "book_thumbnail_url", "malformed")
 
 

@@ -76,17 +76,26 @@ FACT_KEYS = {
 def check_foreign_keys(fact: DataFrame, dimensions: dict[str, DataFrame]) -> DataFrame:
     """(fact_id, column_name, key_value) for non-null keys missing from their dimension.
 
-    One anti-join per key against the dimension's ids (a small lookup is broadcast by
-    Spark when its file size allows; ``books_details`` is sort-merge joined).
+    The ids of each dimension are packed into bitmaps of 32,768, so the facts, read once, meet a
+    few compact rows instead of all ids. Null keys are spread over numbers that no bitmap has.
     """
-    frames = []
+    rows = fact.select(F.col("id").alias("fact_id"), *FACT_KEYS)
     for column, table in FACT_KEYS.items():
-        ids = dimensions[table].select(F.col("id").alias("__dim_id")).distinct()
-        keys = fact.select(F.col("id").alias("fact_id"), F.col(column).alias("key_value")) \
-            .filter(F.col("key_value").isNotNull())
-        frames.append(keys.join(ids, F.col("key_value") == F.col("__dim_id"), "left_anti")
-                      .select("fact_id", F.lit(column).alias("column_name"), "key_value"))
-    return _union(frames)
+        bitmaps = (dimensions[table].filter(F.col("id").isNotNull())
+                   .groupBy(F.bitmap_bucket_number("id").alias(f"{column}_block"))
+                   .agg(F.bitmap_construct_agg(F.bitmap_bit_position("id")).alias("ids")))
+        nowhere = F.lit(-(2**62)) - F.pmod(F.hash("fact_id"), F.lit(1000))
+        place = F.bitmap_bit_position(column)
+        byte = F.conv(F.hex(F.substring("ids", (place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("long")
+        known = F.coalesce(F.getbit(byte, (place % 8).cast("int")) == 1, F.lit(False))
+        rows = (rows.withColumn(f"{column}_block", F.coalesce(F.bitmap_bucket_number(column), nowhere))
+                .join(bitmaps, f"{column}_block", "left")
+                .withColumn(f"{column}_bad", F.col(column).isNotNull() & ~known)
+                .drop("ids", f"{column}_block"))
+    bad = F.array_compact(F.array(*[
+        F.when(F.col(f"{c}_bad"), F.struct(F.lit(c).alias("column_name"), F.col(c).alias("key_value")))
+        for c in FACT_KEYS]))
+    return rows.select("fact_id", F.inline(bad))
 
 
 def null_lookup_values(lookups: dict[str, DataFrame]) -> DataFrame:

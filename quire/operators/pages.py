@@ -2,8 +2,9 @@
 reachable listing pages and the card/detail pairing.
 
 Within a crawl each URL may have been fetched several times; only its *counting row*
-matters: the latest ``fetched_at``, then status 200 first. Remaining ties are broken by
-a 64-bit hash of the HTML, so no step has to shuffle the markup to pick a winner.
+matters: the latest ``fetched_at``, then status 200 first, then the greatest HTML. A 64-bit
+hash stands for the HTML while counting rows are picked; only pages whose last fetches tie
+are looked up again and compared by their HTML, so no step shuffles all markup.
 
 The reading pass runs once, map-side, over the fetches that succeeded; the counting
 row is then chosen among the compact readings. All later operators are joins and
@@ -23,6 +24,7 @@ from pyspark.sql.types import StructType
 from quire.functions import markup, pagepass
 from quire.functions.text import (first_integer, listing_page_number, page_kind,
                                   parse_count, url_host)
+from quire.session import cut_lineage
 
 _KEYS = ["crawl_id", "url", "fetched_at", "status", "kind", "page_no", "html_hash"]
 
@@ -55,23 +57,32 @@ def _winner_order() -> Column:
 
 
 def _latest_first(df: DataFrame, payload: list[str]) -> DataFrame:
-    """Keep each (crawl_id, url)'s counting row (``payload`` columns) and ``fetches``.
+    """Keep each (crawl_id, url)'s counting row (``payload`` columns), ``fetches`` and ``tied``:
+    whether fetches of equal time and status have other markup.
 
     An aggregation rather than a window: its partial step runs before the shuffle, so
     a page stored many times over collapses to one row per task before it moves.
     """
-    best = F.max_by(F.struct(*payload), _winner_order())
+    order = _winner_order()
+    other_end = F.max(F.struct("fetched_at", order["ok"], F.bitwise_not("html_hash").alias("no")))
     return (df.groupBy("crawl_id", "url")
-            .agg(best.alias("__best"), F.count(F.lit(1)).alias("fetches"))
-            .select("crawl_id", "url", *[F.col(f"__best.{c}").alias(c) for c in payload],
-                    "fetches"))
+            .agg(F.max_by(F.struct(*payload, "html_hash"), order).alias("__best"),
+                 other_end.alias("__other"), F.count(F.lit(1)).alias("fetches"))
+            .select("crawl_id", "url", *[F.col(f"__best.{c}").alias(c) for c in payload], "fetches",
+                    (F.bitwise_not("__other.no") != F.col("__best.html_hash")).alias("tied")))
 
 
 def page_index(pages: DataFrame) -> DataFrame:
     """One row per (crawl_id, url): host, kind, page_no, the counting row's status and
-    fetched_at, and how many rows were stored for the pair."""
-    fetches = describe_fetches(pages).drop("html")
-    return _latest_first(fetches, ["host", "kind", "page_no", "status", "fetched_at"])
+    fetched_at, and how many rows were stored for the pair. Markup decides only between failed
+    fetches, so that of fetched pages stays where it is."""
+    failed = F.when(F.col("status") != 200, F.col("html"))
+    order = F.struct("fetched_at", (F.col("status") == 200).alias("ok"), failed.alias("html"))
+    rows = pages.groupBy("crawl_id", "url").agg(
+        F.max_by(F.struct("status", "fetched_at"), order).alias("last"), F.count(F.lit(1)).alias("fetches"))
+    return rows.select("crawl_id", "url", url_host("url").alias("host"), page_kind("url").alias("kind"),
+                       listing_page_number("url").alias("page_no"), "last.status", "last.fetched_at",
+                       "fetches")
 
 
 def fetch_counts(pages: DataFrame) -> DataFrame:
@@ -103,14 +114,29 @@ def read_fetches(pages: DataFrame) -> DataFrame:
 def counting_pages(pages: DataFrame) -> DataFrame:
     """One row per (crawl_id, url): the reading of its counting row, plus ``fetches``.
 
-    Several operators consume this; materialize it once (``cut_lineage``) before
-    building more than one of them on it.
+    The readings are materialized, since several operators consume them. Where the last fetches
+    of a page tie in time and status, their markup is then compared and the greatest one read.
     """
-    return counting_pages_from_readings(read_fetches(pages))
+    counting = cut_lineage(_counting_row(read_fetches(pages)))
+    tied = counting.filter("tied").select("crawl_id", "url", "fetched_at", "fetches")
+    if tied.isEmpty():
+        return counting.drop("tied")
+    last = F.max(F.struct((F.col("status") == 200).alias("ok"), "html", "status")).alias("last")
+    compared = (pages.join(tied, ["crawl_id", "url", "fetched_at"])
+                .groupBy("crawl_id", "url", "fetched_at", "fetches").agg(last)
+                .select("crawl_id", "url", "fetched_at", "fetches", "last.status", "last.html"))
+    settled = (_counting_row(read_fetches(compared)).drop("fetches")
+               .join(tied.select("crawl_id", "url", "fetches"), ["crawl_id", "url"]))
+    return cut_lineage(counting.filter(~F.col("tied")).unionByName(settled)).drop("tied")
 
 
 def counting_pages_from_readings(readings: DataFrame) -> DataFrame:
-    """The counting row per (crawl_id, url) among readings of stored fetches."""
+    """The counting row per (crawl_id, url) among readings of stored fetches. Without the markup,
+    its hash decides between fetches of equal time and status."""
+    return _counting_row(readings).drop("tied")
+
+
+def _counting_row(readings: DataFrame) -> DataFrame:
     return _latest_first(readings, ["status", "fetched_at", "kind", "page_no", "listing",
                                     "detail", "rejected_html"])
 
@@ -147,21 +173,26 @@ def listing_summary(counting: DataFrame) -> DataFrame:
 def detail_fields(counting: DataFrame) -> DataFrame:
     """Per fetched detail page: category, description, attribute texts, quantity,
     review count and the malformed flag (with its reason)."""
-    pages = counting.filter((F.col("kind") == "detail") & (F.col("status") == 200))
+    return _detail_columns(counting).filter(F.col("malformed").isNotNull()).drop("status")
+
+
+def _detail_columns(counting: DataFrame) -> DataFrame:
+    """``detail_fields`` beside the status of every page; null where no detail page was fetched."""
+    read = (F.col("kind") == "detail") & (F.col("status") == 200)
     attrs = F.map_from_entries(F.transform(
         F.coalesce(F.col("detail.attributes"), F.array()),
         lambda a: F.struct(a["header"], a["value"])))
-    out = pages.select("crawl_id", "url", "fetched_at",
-                       F.col("detail.category").alias("category"),
-                       F.col("detail.product_description").alias("product_description"),
-                       attrs.alias("__attrs"),
-                       F.col("detail.reason").isNotNull().alias("malformed"),
-                       F.col("detail.reason").alias("reason"))
+    out = counting.select("crawl_id", "url", "status", "fetched_at",
+                          F.col("detail.category").alias("category"),
+                          F.col("detail.product_description").alias("product_description"),
+                          attrs.alias("__attrs"),
+                          F.when(read, F.col("detail.reason").isNotNull()).alias("malformed"),
+                          F.col("detail.reason").alias("reason"))
     fields = {name: F.col("__attrs")[header] for header, name in markup.ATTRIBUTE_HEADERS.items()}
     out = out.withColumns(fields)
     ok = ~F.col("malformed")
     return out.select(
-        "crawl_id", "url", "fetched_at", "category", "product_description", "upc",
+        "crawl_id", "url", "status", "fetched_at", "category", "product_description", "upc",
         "product_type", "price_excl_tax", "price_incl_tax", "tax", "stock_text",
         "reviews_text", first_integer("stock_text").alias("available_quantity"),
         F.when(ok, parse_count("reviews_text")).alias("no_of_reviews"), "malformed", "reason")
@@ -178,32 +209,25 @@ def attribute_pairs(counting: DataFrame) -> DataFrame:
 def reachable_pages(counting: DataFrame) -> DataFrame:
     """Listing pages the crawler would have visited, per crawl and host.
 
-    Page N is reachable when pages 1..N all count with status 200 and hold a card and
-    pages 1..N-1 show a next link. Per run the first break is the smallest of: the
-    first page that is not usable, one past the first page without a next link, and the
-    first missing page number. Each is a map-side-combined ``min`` per run; the
-    missing page is found by an anti-join of page numbers against their successors.
+    A URL is usable if it counts with status 200 and holds a card. Page N is reachable when each
+    number up to N has a usable URL and each number before N a usable URL with a next link; a
+    number may have several URLs. Per run the first break is the smaller of the first number
+    without a usable URL, found by an anti-join of numbers against their successors, and one past
+    the first number without a next link. Both are map-side-combined ``min`` aggregates.
     """
     run = ["crawl_id", "host"]
-    listing = (counting.filter((F.col("kind") == "listing") & (F.col("page_no") >= 1))
-               .withColumn("host", url_host("url")))
-    usable = (F.col("status") == 200) & F.coalesce(F.col("listing.cards") > 0, F.lit(False))
-    has_next = F.coalesce(F.col("listing.has_next"), F.lit(False))
-    marks = listing.select(
-        *run, F.when(~usable, F.col("page_no")).alias("__bad"),
-        F.when(usable & ~has_next, F.col("page_no") + 1).alias("__stop"))
-    present = listing.select(*run, "page_no").distinct()
-    successors = present.select(*run, (F.col("page_no") + 1).alias("page_no")).unionByName(
-        present.select(*run).distinct().withColumn("page_no", F.lit(1)))
-    gaps = (successors.join(present, [*run, "page_no"], "left_anti")
-            .groupBy(*run).agg(F.min("page_no").alias("__gap")))
-    breaks = (marks.groupBy(*run).agg(F.min("__bad").alias("__bad"), F.min("__stop").alias("__stop"))
-              .join(gaps, run, "left")
-              .select(*run, F.least("__bad", "__stop", "__gap").alias("__break")))
-    pages = listing.filter(F.col("status") == 200).join(breaks, run)
-    reach = pages.filter(F.col("__break").isNull() | (F.col("page_no") < F.col("__break")))
-    return reach.select("crawl_id", "page_no", "url", F.col("listing.cards").alias("cards"),
-                        F.col("listing.has_next").alias("has_next"))
+    usable = (counting.filter((F.col("kind") == "listing") & (F.col("page_no") >= 1)
+                              & (F.col("status") == 200) & (F.col("listing.cards") > 0))
+              .select("crawl_id", url_host("url").alias("host"), "page_no", "url",
+                      F.col("listing.cards").alias("cards"), F.col("listing.has_next").alias("has_next")))
+    numbers = usable.groupBy(*run, "page_no").agg(F.max("has_next").alias("goes_on"))
+    following = numbers.select(*run, (F.col("page_no") + 1).alias("page_no")).unionByName(
+        numbers.select(*run).distinct().withColumn("page_no", F.lit(1)))
+    missing = following.join(numbers, [*run, "page_no"], "left_anti")
+    stops = numbers.filter(~F.col("goes_on")).select(*run, (F.col("page_no") + 1).alias("page_no"))
+    breaks = missing.unionByName(stops).groupBy(*run).agg(F.min("page_no").alias("__break"))
+    return (usable.join(breaks, run).filter(F.col("page_no") < F.col("__break"))
+            .select("crawl_id", "page_no", "url", "cards", "has_next"))
 
 
 def card_detail_pairs(counting: DataFrame) -> DataFrame:
@@ -211,18 +235,15 @@ def card_detail_pairs(counting: DataFrame) -> DataFrame:
     detail URL in the same crawl, the detail reading, and whether the card's page is
     reachable."""
     good = cards(counting).filter(~F.col("malformed"))
-    targets = counting.select(
+    targets = _detail_columns(counting).select(
         "crawl_id", F.col("url").alias("book_url"), F.col("status").alias("detail_status"),
-        F.col("fetched_at").alias("detail_fetched_at"), F.col("kind").alias("__kind"))
-    details = detail_fields(counting).select(
-        "crawl_id", F.col("url").alias("book_url"),
+        F.col("fetched_at").alias("detail_fetched_at"),
         *[F.col(c).alias(f"d_{c}") for c in (
             "category", "product_description", "upc", "product_type", "price_excl_tax",
             "price_incl_tax", "tax", "available_quantity", "no_of_reviews", "malformed")])
     reach = reachable_pages(counting).select("crawl_id", F.col("url").alias("page_url"),
                                              F.lit(True).alias("__reach"))
     paired = (good.join(targets, ["crawl_id", "book_url"], "left")
-              .join(details, ["crawl_id", "book_url"], "left")
               .join(reach, ["crawl_id", "page_url"], "left"))
     # Usable: fetched with status 200 and not marked malformed by the detail reading.
     usable = F.coalesce(F.col("detail_status") == 200, F.lit(False)) & ~F.coalesce(

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from quire.functions.text import availability_label
 from quire.operators.keys import assign_dense_ids, max_id
 from quire.operators.profile import union_all
+from quire.session import cut_lineage
 
 # dimension name -> (lookup table, value column, staging expression, value type)
 DIMENSIONS = {
@@ -29,15 +30,19 @@ DETAIL_COLUMNS = ("title", "upc", "product_description", "book_url", "book_thumb
 FACT_MEASURES = ("price", "price_excl_tax", "price_incl_tax", "tax", "available_quantity")
 
 
+def _member_rows(staging: DataFrame, *columns: Column) -> DataFrame:
+    """(dimension, member, number) of each staged row's four lookup values, from one scan; members
+    as text, and whole numbers also as ``number``."""
+    members = F.array(*[
+        F.struct(F.lit(name).alias("dimension"), expr().cast("string").alias("member"),
+                 (expr().cast("long") if kind == "int" else F.lit(None).cast("long")).alias("number"))
+        for name, (_, _, expr, kind) in DIMENSIONS.items()])
+    return staging.select(*columns, F.inline(members)).filter(F.col("member").isNotNull())
+
+
 def dimension_members(staging: DataFrame) -> DataFrame:
     """(dimension, member, rows): candidate lookup members, members as text."""
-    frames = []
-    for name, (_, _, expr, _) in DIMENSIONS.items():
-        frames.append(staging.select(F.lit(name).alias("dimension"),
-                                     expr().cast("string").alias("member"))
-                      .filter(F.col("member").isNotNull()))
-    return union_all(frames).groupBy("dimension", "member").agg(
-        F.count(F.lit(1)).alias("rows"))
+    return _member_rows(staging).groupBy("dimension", "member").agg(F.count(F.lit(1)).alias("rows"))
 
 
 def new_members(staging: DataFrame, lookup: DataFrame, dimension: str) -> DataFrame:
@@ -51,36 +56,27 @@ def new_members(staging: DataFrame, lookup: DataFrame, dimension: str) -> DataFr
 
 def new_members_by_dimension(staging: DataFrame, lookups: dict[str, DataFrame],
                              rank: str | None = None) -> dict[str, DataFrame]:
-    """``new_members`` for all four lookups in one id pass; per lookup table, the rows
-    (id, value) to append.
+    """``new_members`` for all four lookups in one scan and one id pass; per lookup table, the
+    rows (id, value) to append.
 
-    With ``rank`` (a staging column such as a crawl's load position) a value takes its
-    id in the first rank where it appears; values of one rank are in ascending order.
+    With ``rank`` (a staging column such as a load's position) a value takes its id in the first
+    rank where it appears, returned as ``first_rank``; values of one rank are in ascending order.
     """
-    frames, bases = [], {}
-    for name, (table, column, expr, vtype) in DIMENSIONS.items():
-        top = lookups[table].agg(F.max("id")).first()[0]
-        bases[name] = int(top or 0)
-        value = expr()
-        cols = [F.lit(name).alias("dimension"), value.cast("string").alias("member"),
-                (value.cast("long") if vtype == "int" else F.lit(None).cast("long")).alias("__num"),
-                F.col(rank).cast("long").alias("__rank") if rank else F.lit(0).cast("long").alias("__rank")]
-        cand = staging.select(*cols).filter(F.col("member").isNotNull())
-        cand = cand.groupBy("dimension", "member", "__num").agg(F.min("__rank").alias("__rank"))
-        have = lookups[table].select(F.lit(name).alias("dimension"),
-                                     F.col(column).cast("string").alias("member"))
-        frames.append(cand.join(have, ["dimension", "member"], "left_anti"))
-    absent = union_all(frames)
-    ranked = assign_dense_ids(absent, ["dimension", "__rank", "__num", "member"], 0, "__g")
-    firsts = ranked.groupBy("dimension").agg(F.min("__g").alias("__g0"))
-    base = F.create_map(*[x for n, b in bases.items() for x in (F.lit(n), F.lit(b))])
-    ided = ranked.join(firsts, "dimension").withColumn(
-        "id", (base[F.col("dimension")] + F.col("__g") - F.col("__g0") + F.lit(1)).cast("long"))
-    out = {}
-    for name, (table, column, _, vtype) in DIMENSIONS.items():
-        out[table] = ided.filter(F.col("dimension") == name).select(
-            "id", F.col("member").cast(vtype).alias(column))
-    return out
+    first = F.min(F.col(rank).cast("long") if rank else F.lit(0).cast("long")).alias("first_rank")
+    found = _member_rows(staging, *([F.col(rank)] if rank else [])).groupBy(
+        "dimension", "member", "number").agg(first)
+    have = union_all([lookups[table].select(F.lit(name).alias("dimension"), F.col(column).cast("string").alias("member"))
+                      for name, (table, column, _, _) in DIMENSIONS.items()])
+    tops = union_all([lookups[table].agg(F.coalesce(F.max("id"), F.lit(0)).alias("top")).withColumn(
+        "dimension", F.lit(name)) for name, (table, _, _, _) in DIMENSIONS.items()])
+    absent = found.join(have, ["dimension", "member"], "left_anti")
+    ranked = assign_dense_ids(absent, ["dimension", "first_rank", "number", "member"], 0, "place")
+    firsts = ranked.groupBy("dimension").agg(F.min("place").alias("first_place"))
+    ided = cut_lineage(ranked.join(firsts, "dimension").join(tops, "dimension").withColumn(
+        "id", (F.col("top") + F.col("place") - F.col("first_place") + 1).cast("long")))
+    return {table: ided.filter(F.col("dimension") == name).select(
+        "id", F.col("member").cast(kind).alias(column), *(["first_rank"] if rank else []))
+        for name, (table, column, _, kind) in DIMENSIONS.items()}
 
 
 def all_new_members(staging: DataFrame, lookups: dict[str, DataFrame]) -> DataFrame:

@@ -130,32 +130,45 @@ def check_star_batch(plan: StarBatch, current: dict[str, DataFrame]) -> None:
     assert_no_violations(check_foreign_keys(plan.facts, dims), "fact keys")
 
 
-def write_star_batch(plan: StarBatch, root: str) -> None:
-    for table in LOOKUP_TABLES:
-        store.append(plan.members[table], root, table)
-    store.append(plan.details, root, "books_details")
-    store.append(plan.facts, root, "books_fact")
-
-
 def build_star_schema(spark: SparkSession, root: str, batch_ts=None, load_ts=None,
-                      batch: DataFrame | None = None, scope: str = "batch") -> DataFrame:
+                      batch: DataFrame | None = None, scope: str = "batch",
+                      stop_after: int | None = None) -> DataFrame:
     """Load one staging batch into the star schema and return the new fact rows.
 
     The batch is ``batch`` if given, else the staging rows loaded at ``batch_ts``
     (default: the latest load). ``scope="all"`` reloads all of staging on every build,
     so details and facts of books loaded before are added again.
+
+    All rows are planned and checked first and appended under the store's load ledger. A build
+    that stopped half way is finished by the next one; if that is for the same batch, it adds
+    nothing more. ``stop_after`` stops after that many table appends (to exercise a restart).
     """
+    from quire.plans.resume import Ledger, finish_interrupted, plan_status, planned_rows, publish_plan
+
     store.create_warehouse(spark, root)
-    finish_open_loads(spark, root)
+    ledger = Ledger(spark, root)
+    finished = finish_interrupted(spark, root, ledger, stop_after)
     current = tables(spark, root)
+    name = "all" if scope == "all" else "given"
     if batch is None:
         staged = current["raw_books"]
+        if scope != "all":
+            batch_ts = batch_ts or staged.agg(F.max("created_at")).first()[0]
+            name = str(batch_ts)
         batch = staged if scope == "all" else wh.batch_rows(staged, batch_ts)
+    for run_id in finished:
+        if name != "given" and "build" in (status := plan_status(spark, root, run_id)).columns and (
+                status.first().build == name):
+            return planned_rows(spark, root, run_id, "books_fact")
     load_ts = load_ts or now()
     plan = plan_star_batch(batch, current, load_ts)
     check_star_batch(plan, current)
-    write_star_batch(plan, root)
-    return plan.facts
+    status = plan.facts.agg(F.count(F.lit(1)).alias("facts")).select(
+        F.lit(None).cast("long").alias("crawl_id"), F.lit("loaded").alias("status"), F.lit(name).alias("build"),
+        wh.wall_clock(batch_ts or load_ts).alias("load_ts"), F.lit(None).cast("long").alias("staged"), "facts")
+    run_id = publish_plan(spark, root, ledger, {
+        **plan.members, "books_details": plan.details, "books_fact": plan.facts, "status": status}, stop_after)
+    return planned_rows(spark, root, run_id, "books_fact")
 
 
 # -- whole crawls ----------------------------------------------------------------------------

@@ -11,6 +11,7 @@ from quire.functions.text import url_host
 from quire.operators import pages as ops
 from quire.operators.cleaning import clean_records
 from quire.operators.constraints import staging_rule_violations
+from quire.schemas import CRAWL_RECORDS
 from quire.session import cut_lineage
 
 
@@ -28,8 +29,7 @@ class MalformedInput(ValueError):
     """Raised under ``on_error="fail"`` when a card or detail page cannot be read."""
 
 
-def extract(pages: DataFrame, materialize: bool = True, on_error: str = "set_aside"
-            ) -> Extraction:
+def extract(pages: DataFrame, on_error: str = "set_aside") -> Extraction:
     """Read every crawl's pages once and derive records, rejects and the crawl summary.
 
     ``pages`` must carry the page-store schema (read it with ``read_table``). The
@@ -38,8 +38,6 @@ def extract(pages: DataFrame, materialize: bool = True, on_error: str = "set_asi
     instead, stopping at the first unreadable page.
     """
     counting = ops.counting_pages(pages)
-    if materialize:
-        counting = cut_lineage(counting)
     rejects = ops.rejects(counting)
     if on_error == "fail":
         first = rejects.select("crawl_id", "url", "kind", "reason").limit(1).collect()
@@ -146,6 +144,40 @@ def book_lifecycle(pages: DataFrame, records: DataFrame) -> DataFrame:
         (F.max("number") == F.max("last")).alias("listed"))
 
 
+def current_catalogue(pages: DataFrame, counting: DataFrame) -> DataFrame:
+    """The books each site lists now, although crawls break off or miss pages.
+
+    A crawl lists a book if a well-formed card on a reachable page links to it. It is full for a
+    site if it reached a listing page there and has none left to fetch. A book stays until a crawl
+    after the last one listing it is full for its site. Returned are the books that have a record
+    in some crawl, with the fields of their latest one: ``book_url``, ``listed_crawl_id`` and
+    ``record_crawl_id`` (last crawl that lists it and that has a record of it) and the record.
+    """
+    crawls = pages.groupBy("crawl_id").agg(F.min("fetched_at").alias("first"))
+    # One row per crawl: numbering the crawls touches no page rows.
+    crawls = cut_lineage(crawls.select(
+        "crawl_id", F.row_number().over(Window.orderBy("first", "crawl_id")).alias("number")))
+    reach = cut_lineage(ops.reachable_pages(counting))
+    listed = (ops.cards(counting).filter(~F.col("malformed"))
+              .join(reach.select("crawl_id", F.col("url").alias("page_url")), ["crawl_id", "page_url"], "left_semi")
+              .join(crawls, "crawl_id").groupBy("book_url")
+              .agg(F.max(F.struct("number", "crawl_id")).alias("listed")))
+    broken = (ops.missing_fetches(counting).filter(F.col("kind") == "listing")
+              .select("crawl_id", url_host("url").alias("site")))
+    full = (reach.select("crawl_id", url_host("url").alias("site")).distinct()
+            .join(broken, ["crawl_id", "site"], "left_anti").join(crawls, "crawl_id")
+            .groupBy("site").agg(F.max("number").alias("last_full")))
+    fields = [c for c in CRAWL_RECORDS.fieldNames() if c not in ("crawl_id", "page_no", "card_pos", "book_url")]
+    newest = F.struct(F.col("number"), -F.col("page_no"), -F.col("card_pos"))
+    records = (ops.records(counting).join(crawls, "crawl_id").groupBy("book_url")
+               .agg(F.max_by(F.struct("crawl_id", *fields), newest).alias("record")))
+    return (listed.withColumn("site", url_host("book_url")).join(full, "site", "left")
+            .filter(F.col("last_full").isNull() | (F.col("last_full") <= F.col("listed.number")))
+            .join(records, "book_url")
+            .select("book_url", F.col("listed.crawl_id").alias("listed_crawl_id"),
+                    F.col("record.crawl_id").alias("record_crawl_id"), *[f"record.{c}" for c in fields]))
+
+
 def clean_by_crawl(records: DataFrame) -> DataFrame:
     """Clean each crawl's records as a batch of its own (dedup, means and repairs never
     look across crawls)."""

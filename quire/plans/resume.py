@@ -78,7 +78,7 @@ def plan_crawls(pages: DataFrame, current: dict[str, DataFrame]) -> dict[str, Da
     """Rows every table gains when the crawls of ``pages`` are loaded in order, plus a
     ``status`` frame: one row per crawl with loaded/failed and its counts."""
     order = cut_lineage(crawl_order(pages))
-    records = page_records(cut_lineage(counting_pages(pages)))
+    records = page_records(counting_pages(pages))
     records = cut_lineage(records)
     cleaned = cut_lineage(clean_records(records, group=("crawl_id",), with_flags=True))
     failed = (staging_rule_violations(cleaned, ("crawl_id", "page_no", "card_pos"))
@@ -89,40 +89,16 @@ def plan_crawls(pages: DataFrame, current: dict[str, DataFrame]) -> dict[str, Da
         {c: F.col(c).cast("decimal(10,2)") for c in MONEY_COLUMNS}).withColumn(
         "created_at", F.col("load_ts")))
 
-    plan: dict[str, DataFrame] = {"raw_books": staged.select(
-        *[F.col(f.name).cast(f.dataType) for f in RAW_BOOKS.fields])}
-    members = wh.new_members_by_dimension(staged, current, rank="crawl_rank")
-    lookups_after = {}
-    for table in LOOKUPS:
-        plan[table] = members[table]
-        lookups_after[table] = current[table].unionByName(members[table])
-
-    rows = staged.select(F.col("id").alias("staging_id"), "crawl_rank", *wh.DETAIL_COLUMNS)
-    details_new = assign_dense_ids(rows, ["staging_id"], max_id(current["books_details"]))
-    plan["books_details"] = details_new.select(*TABLES["books_details"].fieldNames())
-    details_all = current["books_details"].select(
-        F.col("id").alias("books_details_id"), F.col("title").alias("__d_title"),
-        F.col("upc").alias("__d_upc"), F.lit(0).alias("__d_rank")).unionByName(
-        details_new.select(F.col("id").alias("books_details_id"), F.col("title").alias("__d_title"),
-                           F.col("upc").alias("__d_upc"), F.col("crawl_rank").alias("__d_rank")))
-    cond = ((F.col("title") == F.col("__d_title")) & (F.col("upc") == F.col("__d_upc"))
-            & (F.col("__d_rank") <= F.col("crawl_rank")))
-    joined = staged.join(details_all, cond, "left")
-    keyed = wh.lookup_keys(joined, lookups_after)
-    facts = keyed.select(F.col("id").alias("staging_id"), "books_details_id", *wh.FACT_MEASURES,
-                         "category_id", "rating_id", "availability_id", "product_type_id",
-                         F.col("load_ts").alias("created_at"))
-    order_cols = [F.col("staging_id"), F.col("books_details_id").asc_nulls_first()]
-    facts = assign_dense_ids(facts, order_cols, max_id(current["books_fact"]))
-    plan["books_fact"] = facts.select(*TABLES["books_fact"].fieldNames())
-
+    plan = {"raw_books": staged.select(*[F.col(f.name).cast(f.dataType) for f in RAW_BOOKS.fields]),
+            **plan_star_loads(staged.withColumnRenamed("crawl_rank", "load_rank"), current)}
+    facts = plan["books_fact"]
     extracted_n = records.groupBy("crawl_id").agg(F.count(F.lit(1)).alias("extracted"))
     cleaned_n = cleaned.groupBy("crawl_id").agg(
         F.count(F.lit(1)).alias("cleaned"), F.count_if("net_violation").alias("net_repairs"),
         F.count_if("list_violation").alias("list_repairs"))
     staged_n = staged.groupBy("crawl_id").agg(F.count(F.lit(1)).alias("staged"))
-    facts_n = (facts.join(staged.select(F.col("id").alias("staging_id"), "crawl_id"), "staging_id")
-               .groupBy("crawl_id").agg(F.count(F.lit(1)).alias("facts")))
+    facts_n = (facts.join(order, F.col("load_rank") == F.col("crawl_rank")).groupBy("crawl_id")
+               .agg(F.count(F.lit(1)).alias("facts")))
     plan[STATUS] = (order.join(failed.withColumn("__failed", F.lit(True)), "crawl_id", "left")
                     .join(staged_n, "crawl_id", "left").join(facts_n, "crawl_id", "left")
                     .join(extracted_n, "crawl_id", "left").join(cleaned_n, "crawl_id", "left")
@@ -135,12 +111,42 @@ def plan_crawls(pages: DataFrame, current: dict[str, DataFrame]) -> dict[str, Da
     return plan
 
 
+def plan_star_loads(staged: DataFrame, current: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Rows the lookups, details and facts gain when batches are loaded one after the other.
+
+    ``staged`` has staging rows with ``load_rank``, the order of their batches, and ``load_ts``.
+    A lookup value takes its id in the batch where it first appears; a staged row matches details
+    rows of earlier batches and its own. Rows carry the rank of the batch that adds them, lookup
+    rows as ``first_rank``.
+    """
+    plan = wh.new_members_by_dimension(staged, current, rank="load_rank")
+    lookups_after = {t: current[t].unionByName(plan[t].drop("first_rank")) for t in LOOKUPS}
+    rows = staged.select(F.col("id").alias("staging_id"), "load_rank", *wh.DETAIL_COLUMNS)
+    details = assign_dense_ids(rows, ["load_rank", "staging_id"], max_id(current["books_details"]))
+    plan["books_details"] = details.select(*TABLES["books_details"].fieldNames(), "load_rank")
+    match = [F.col("id").alias("books_details_id"), F.col("title").alias("__d_title"),
+             F.col("upc").alias("__d_upc")]
+    known = current["books_details"].select(*match, F.lit(0).alias("__d_rank")).unionByName(
+        details.select(*match, F.col("load_rank").alias("__d_rank")))
+    joined = staged.join(known, (F.col("title") == F.col("__d_title")) & (F.col("upc") == F.col("__d_upc"))
+                         & (F.col("__d_rank") <= F.col("load_rank")), "left")
+    facts = wh.lookup_keys(joined, lookups_after).select(
+        F.col("id").alias("staging_id"), "load_rank", "books_details_id", *wh.FACT_MEASURES,
+        "category_id", "rating_id", "availability_id", "product_type_id",
+        F.col("load_ts").alias("created_at"))
+    order = ["load_rank", "staging_id", F.col("books_details_id").asc_nulls_first()]
+    facts = assign_dense_ids(facts, order, max_id(current["books_fact"]))
+    plan["books_fact"] = facts.select(*TABLES["books_fact"].fieldNames(), "load_rank")
+    return plan
+
+
 def check_plan(plan: dict[str, DataFrame], current: dict[str, DataFrame]) -> None:
     """Lookup values stay unique and every fact key resolves, before anything is written."""
-    dims = {t: current[t].unionByName(plan[t]) for t in LOOKUPS}
+    dims = {t: current[t].unionByName(plan[t].select(*current[t].columns)) for t in LOOKUPS}
     assert_no_violations(check_unique_all({t: (dims[t], ("id", c)) for t, c in LOOKUPS.items()}),
                          "lookup uniqueness")
-    dims["books_details"] = current["books_details"].unionByName(plan["books_details"])
+    dims["books_details"] = current["books_details"].unionByName(
+        plan["books_details"].select(*current["books_details"].columns))
     assert_no_violations(check_foreign_keys(plan["books_fact"], dims), "fact keys")
 
 
@@ -154,7 +160,7 @@ def _publish(spark: SparkSession, root: str, ledger: Ledger, run_id: str, stop_a
     done = {e.name for e in entries if e.entry == "done"}
     intents = {e.name: e for e in entries if e.entry == "intent"}
     for n, table in enumerate(PUBLISH_ORDER):
-        if table in done:
+        if table in done or not store.exists(spark, _plan_dir(root, run_id, table)):
             continue
         rows = spark.read.schema(TABLES[table]).parquet(_plan_dir(root, run_id, table))
         resumed = table in intents
@@ -174,8 +180,10 @@ def _publish(spark: SparkSession, root: str, ledger: Ledger, run_id: str, stop_a
         if stop_after is not None and n + 1 >= stop_after:
             raise InterruptedError(f"stopped after publishing {table}")
     status = spark.read.parquet(_plan_dir(root, run_id, STATUS))
+    entry = next((kind for kind, column in (("batch", "staged_rows"), ("build", "build"))
+                  if column in status.columns), "crawl")
     ledger.add_frame(status.select(
-        F.lit(run_id).alias("run_id"), F.lit("crawl").alias("entry"), F.lit(None).cast("string")
+        F.lit(run_id).alias("run_id"), F.lit(entry).alias("entry"), F.lit(None).cast("string")
         .alias("name"), "crawl_id", "status", "load_ts", "staged", "facts",
         F.lit(None).cast("long").alias("first_id"), F.lit(None).cast("long").alias("last_id")))
     ledger.add([(run_id, "published", None, None, None, None, None, None, None, None)])
@@ -199,6 +207,11 @@ def plan_status(spark: SparkSession, root: str, run_id: str) -> DataFrame:
     return spark.read.parquet(_plan_dir(root, run_id, STATUS))
 
 
+def planned_rows(spark: SparkSession, root: str, run_id: str, table: str) -> DataFrame:
+    """The rows that a plan adds to a table."""
+    return spark.read.schema(TABLES[table]).parquet(_plan_dir(root, run_id, table))
+
+
 def publish_plan(spark: SparkSession, root: str, ledger: Ledger, plan: dict[str, DataFrame],
                  stop_after: int | None = None) -> str:
     """Write ``plan`` (rows per table plus ``status``) to a plan folder, record it, then
