@@ -37,6 +37,16 @@ def map_slices(df: DataFrame, function: Callable[[list[list]], Iterable[Iterable
     return df.mapInArrow(run, schema)
 
 
+def spare_names(df: DataFrame, *names: str) -> list[str]:
+    """Names for working columns: the given ones, longer where ``df`` has such a column."""
+    used, out = {column.lower() for column in df.columns}, []
+    for name in names:
+        while name.lower() in used:
+            name += "_"
+        out.append(name)
+    return out
+
+
 def cuts(values: pa.Array, slice_bytes: int) -> Iterator[tuple[int, int]]:
     """Where slices of about ``slice_bytes`` of a binary column begin and end; a longer value
     comes alone."""

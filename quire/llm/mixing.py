@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quire.llm.arrow import spare_names
 from quire.session import cut_lineage
 
 #: Fraction of the golden ratio in units of 2**-64; multiples of it wrap around evenly.
@@ -152,7 +153,7 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     unnamed = F.when(F.col("doc_id").isNull(), F.xxhash64("source", "text"))
     name = F.struct(F.col("doc_id").alias("id"), unnamed.alias("unnamed"))
     _, schedule = mixing_schedule(docs.withColumn("doc_id", name), **options)
-    times = schedule.groupBy(F.col("doc_id").alias("_name")).agg(F.max("pass").alias("_passes"))
-    return (docs.withColumn("_name", name).join(times, "_name")
-            .withColumn("_pass", F.explode(F.sequence(F.lit(0), F.col("_passes"))))
-            .select(*docs.columns))
+    key, last, turn = spare_names(docs, "_name", "_passes", "_pass")
+    times = schedule.groupBy(F.col("doc_id").alias(key)).agg(F.max("pass").alias(last))
+    return (docs.withColumn(key, name).join(times, key)
+            .withColumn(turn, F.explode(F.sequence(F.lit(0), F.col(last)))).select(*docs.columns))

@@ -180,13 +180,12 @@ def score_quality(docs: DataFrame, model: QualityModel, least: float = 0.3) -> D
 def keep_good(docs: DataFrame, model: QualityModel, least: float = 0.3) -> DataFrame:
     """The documents that score at least ``least``, with all their columns. The texts are scored
     where they lie, without a join."""
-    shared, names = docs.sparkSession.sparkContext.broadcast(model), docs.columns
+    shared, text_at = docs.sparkSession.sparkContext.broadcast(model), docs.columns.index("text")
 
     def keep(batches):
         for batch in batches:
-            good = [shared.value.score(text.as_py()) >= least for text in batch.column(0)]
-            yield pa.RecordBatch.from_arrays(batch.columns[1:], names=names).filter(
-                pa.array(good, pa.bool_()))
+            texts = batch.column(text_at).cast(pa.binary())
+            yield batch.filter(pa.array([shared.value.score(text.as_py()) >= least for text in texts],
+                                        pa.bool_()))
 
-    return docs.select(F.col("text").cast("binary").alias("_bytes"), "*").mapInArrow(
-        keep, docs.schema)
+    return docs.mapInArrow(keep, docs.schema)

@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 
 from quire.llm import (boilerplate_lines, curve_search, mixing, near_duplicates, page_text,
                        pair_bpe, quality_model, quality_rules, token_counts, token_files)
-from quire.llm.components import connected_components
+from quire.operators.components import connected_components
 from quire.llm.page_blocks import read_blocks
 from quire.llm.shingles import least_matches
 
@@ -106,7 +106,10 @@ def test_tokens_equal_the_library(spark, docs, rows, scratch):
         assert digests[i] == (i, len(ids), hashlib.sha256(packed[:-4]).hexdigest(), hashlib.sha256(
             library.decode(ids, skip_special_tokens=False).encode()).hexdigest())
         start += len(ids) + 1
-    assert token_files.read_token_files(spark, path).where("doc_id = 3").first().start == stored[3][1]
+    one = token_files.read_token_files(spark, path).where("doc_id = 3")
+    assert one.first().start == stored[3][1]
+    plan = one._jdf.queryExecution().executedPlan().toString()
+    assert "EqualTo(doc_id,3)" in plan.split("tokens", 1)[1]  # pushed into the scan that reads tokens
 
 
 def test_encoding_keeps_rows_and_clashing_columns(docs, rows):
@@ -290,3 +293,9 @@ def test_empty_tables(spark, scratch):
                    page_text.extract_main_text(spark.createDataFrame(
                        [], "page_id long, url string, html string"))):
         assert result.count() == 0
+
+
+def test_custom_elements_and_empty_drawings_hide_no_text():
+    html = ("<p>one</p><svg-icon name=x></svg-icon><p>two</p><svg/><p>three</p><style-guide><p>four</p>"
+            "</style-guide><template-x><p>five</p><svg width=1><text>drawn</text></svg><p>six</p>")
+    assert [block.text for block in read_blocks(html)] == ["one", "two", "three", "four", "five", "six"]
