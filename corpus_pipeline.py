@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.llm import boilerplate_lines, mixing, near_duplicates, pair_bpe, quality_model
+from quire.llm.arrow import spare_names
 from quire.session import checkpoint_dir
 
 
@@ -36,14 +37,15 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Rows are told apart by doc_id and text, so a text stays whose doc_id also names a copy.
     """
-    keyed = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+    (row,) = spare_names(docs, "_row")
+    keyed = docs.withColumn(row, F.xxhash64("doc_id", "text"))
     groups = near_duplicates.near_duplicates(
-        keyed.select(F.col("_row").alias("doc_id"), "text")).select(
-        F.col("doc_id").alias("_row"), "component_id").distinct()
-    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))
-    kept = (groups.join(keyed.select("_row", "doc_id").distinct(), "_row")
-            .groupBy("component_id").agg(first.alias("first")).select("first._row"))
-    return keyed.join(kept, "_row", "left_semi").dropDuplicates(["_row"]).select(*docs.columns)
+        keyed.select(F.col(row).alias("doc_id"), "text")).select(
+        F.col("doc_id").alias(row), "component_id").distinct()
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", row))
+    kept = (groups.join(keyed.select(row, "doc_id").distinct(), row)
+            .groupBy("component_id").agg(first.alias("first")).select(f"first.{row}"))
+    return keyed.join(kept, row, "left_semi").dropDuplicates([row]).select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

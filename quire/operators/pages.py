@@ -130,6 +130,14 @@ def counting_pages(pages: DataFrame) -> DataFrame:
     return cut_lineage(counting.filter(~F.col("tied")).unionByName(settled)).drop("tied")
 
 
+def latest_readings(readings: DataFrame) -> DataFrame:
+    """The reading of each (crawl_id, url) that ``counting_pages_from_readings`` would choose, with all
+    its columns, so that later readings can be put beside it."""
+    rest = [c for c in readings.columns if c not in ("crawl_id", "url")]
+    return (readings.groupBy("crawl_id", "url").agg(F.max_by(F.struct(*rest), _winner_order()).alias("last"))
+            .select("crawl_id", "url", "last.*").select(*readings.columns))
+
+
 def counting_pages_from_readings(readings: DataFrame) -> DataFrame:
     """The counting row per (crawl_id, url) among readings of stored fetches. Without the markup,
     its hash decides between fetches of equal time and status."""

@@ -4,17 +4,18 @@ Pages are read as a stream of appended rows (any order, any batching, late retri
 included). Each micro-batch:
 
 1. reads the new fetches (the same reading pass as the batch extraction, on the new
-   rows only) and appends the readings to a log partitioned by crawl;
-2. recomputes the counting rows, reachability and records of the crawls the batch
-   touched, from that log (partition pruning keeps this to the touched crawls);
-3. appends those crawls' records and rejects under a new version, then records the
-   version per crawl. Readers take, per crawl, the latest recorded version.
-
-A late fetch that wins the latest-fetch rule therefore replaces what the earlier one
-gave, a late failure removes the records it invalidates, and a late success adds
-them. Steps are append-only and repeating a micro-batch appends the same content again,
-which the counting-row choice and the per-key read collapse, so the stream's checkpoint
-plus ``foreachBatch`` give exactly-once results across restarts.
+   rows only) and puts them beside the last readings of the crawls they belong to;
+2. keeps the latest reading of each URL and derives reachability and records from them;
+3. writes those crawls' readings, records and rejects under a new version, then records
+   the version per crawl. Readers take, per crawl, the latest recorded version.
+
+So a batch costs as much as the crawls it touches are large, however many batches came
+before. A late fetch that wins the latest-fetch rule replaces what the earlier one gave, a
+late failure removes the records it invalidates, and a late success adds them. Nothing is
+overwritten, and repeating a micro-batch writes the same rows again, which the choice of the
+latest reading and the per-key read collapse, so the stream's checkpoint plus
+``foreachBatch`` give exactly-once results across restarts. ``compact`` copies the current
+versions to a new folder, where the stream can carry on without the older ones.
 """
 
 from __future__ import annotations
@@ -34,6 +35,8 @@ from quire.sources import store
 READINGS, RECORDS, REJECTS, VERSIONS = "readings", "records", "rejects", "crawl_versions"
 STORED_RECORDS = StructType([*CRAWL_RECORDS.fields, StructField("page_url", StringType()),
                              StructField("version", LongType())])
+STORED_REJECTS = ("crawl_id long, url string, kind string, card_pos int, html string, "
+                  "reason string, version long")
 #: The listing page's URL and card_pos name a record of a crawl. Records stored without the URL
 #: are told apart by their page number and book.
 KEY = ["crawl_id", "page_url", "card_pos", "page_no", "book_url"]
@@ -43,24 +46,52 @@ def _path(root: str, name: str) -> str:
     return os.path.join(root, name)
 
 
+def _current(spark: SparkSession, root: str, name: str, crawls: list[int] | None = None) -> DataFrame | None:
+    """Rows of a table in each crawl's latest recorded version; None if there are none yet."""
+    if not store.exists(spark, _path(root, VERSIONS)) or not store.exists(spark, _path(root, name)):
+        return None
+    versions = (spark.read.parquet(_path(root, VERSIONS)).groupBy("crawl_id")
+                .agg(F.max("version").alias("version")))
+    schema = {RECORDS: STORED_RECORDS, REJECTS: STORED_REJECTS}.get(name)
+    rows = (spark.read.schema(schema) if schema else spark.read).parquet(_path(root, name))
+    if crawls is not None:  # naming crawls and versions lets the scan skip the folders of all others
+        versions = versions.filter(F.col("crawl_id").isin(crawls))
+        found = [row.version for row in versions.select("version").distinct().collect()]
+        rows = rows.filter(F.col("crawl_id").isin(crawls) & F.col("version").isin(found))
+    return rows.join(versions, ["crawl_id", "version"], "left_semi")
+
+
 def apply_batch(root: str, batch: DataFrame, batch_id: int) -> None:
     """Fold one micro-batch of stored fetches into the record table under ``root``."""
     spark = batch.sparkSession
-    readings = ops.read_fetches(batch).withColumn("batch_id", F.lit(batch_id).cast("long"))
-    readings.write.mode("append").partitionBy("crawl_id").parquet(_path(root, READINGS))
-    touched = batch.select("crawl_id").distinct()
-    # Naming the crawls lets the scan skip the partitions of all others.
-    crawls = [row.crawl_id for row in touched.collect()]
-    crawl_readings = spark.read.parquet(_path(root, READINGS)).filter(F.col("crawl_id").isin(crawls))
-    counting = ops.counting_pages_from_readings(crawl_readings.drop("batch_id"))
-    counting = counting.persist()
     version = F.lit(batch_id).cast("long").alias("version")
-    recs = ops.records_by_page(counting).select(*CRAWL_RECORDS.fieldNames(), "page_url", version)
-    recs.write.mode("append").partitionBy("crawl_id").parquet(_path(root, RECORDS))
-    ops.rejects(counting).select("*", version).write.mode("append").partitionBy(
-        "crawl_id").parquet(_path(root, REJECTS))
-    touched.select("crawl_id", version).write.mode("append").parquet(_path(root, VERSIONS))
-    counting.unpersist()
+    crawls = [row.crawl_id for row in batch.select("crawl_id").distinct().collect()]
+    readings = ops.read_fetches(batch)
+    earlier = _current(spark, root, READINGS, crawls)
+    if earlier is not None:
+        readings = readings.unionByName(earlier.select(*readings.columns))
+    latest = ops.latest_readings(readings).persist()
+    counting = ops.counting_pages_from_readings(latest)
+    tables = {READINGS: latest,
+              RECORDS: ops.records_by_page(counting).select(*CRAWL_RECORDS.fieldNames(), "page_url"),
+              REJECTS: ops.rejects(counting)}
+    for name, rows in tables.items():
+        rows.select("*", version).write.mode("append").partitionBy("crawl_id", "version").parquet(
+            _path(root, name))
+    spark.createDataFrame([(crawl, batch_id) for crawl in crawls], "crawl_id long, version long").write.mode(
+        "append").parquet(_path(root, VERSIONS))
+    latest.unpersist()
+
+
+def compact(spark: SparkSession, root: str, new_root: str) -> None:
+    """Copy each crawl's current version to ``new_root``. A stream stopped before and started again
+    with the same checkpoint and the new folder carries on from there; ``root`` stays as it is."""
+    for name in (READINGS, RECORDS, REJECTS):
+        rows = _current(spark, root, name)
+        if rows is not None:
+            rows.write.mode("errorifexists").partitionBy("crawl_id", "version").parquet(_path(new_root, name))
+    (spark.read.parquet(_path(root, VERSIONS)).groupBy("crawl_id").agg(F.max("version").alias("version"))
+     .write.mode("errorifexists").parquet(_path(new_root, VERSIONS)))
 
 
 def start(spark: SparkSession, source_dir: str, root: str, checkpoint: str,
@@ -77,22 +108,13 @@ def start(spark: SparkSession, source_dir: str, root: str, checkpoint: str,
 
 def current_records(spark: SparkSession, root: str) -> DataFrame:
     """The record table: per crawl, the records of its latest recorded version."""
-    if not store.exists(spark, _path(root, VERSIONS)):
+    current = _current(spark, root, RECORDS)
+    if current is None:
         return spark.createDataFrame([], CRAWL_RECORDS)
-    versions = (spark.read.parquet(_path(root, VERSIONS)).groupBy("crawl_id")
-                .agg(F.max("version").alias("version")))
-    if not store.exists(spark, _path(root, RECORDS)):
-        return spark.createDataFrame([], CRAWL_RECORDS)
-    recs = spark.read.schema(STORED_RECORDS).parquet(_path(root, RECORDS))
-    current = recs.join(versions, ["crawl_id", "version"], "left_semi")
     return current.dropDuplicates(KEY).select(
         *[F.col(f.name).cast(f.dataType) for f in CRAWL_RECORDS.fields])
 
 
 def current_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Pages and cards set aside, as of each crawl's latest recorded version."""
-    versions = (spark.read.parquet(_path(root, VERSIONS)).groupBy("crawl_id")
-                .agg(F.max("version").alias("version")))
-    rej = spark.read.parquet(_path(root, REJECTS))
-    return (rej.join(versions, ["crawl_id", "version"], "left_semi")
-            .dropDuplicates(["crawl_id", "url", "kind", "card_pos"]).drop("version"))
+    return _current(spark, root, REJECTS).dropDuplicates(["crawl_id", "url", "kind", "card_pos"]).drop("version")

@@ -67,3 +67,19 @@ def test_hosts_of_a_crawl_keep_their_cards(spark, scratch):
                          files_per_batch=100).awaitTermination()
     got = sorted(tuple(r) for r in extract_stream.current_records(spark, root).collect())
     assert len(got) == 4 and got == _batch_records(spark, rows)
+
+
+def test_stream_carries_on_from_compacted_tables(spark, scratch):
+    first = [row(1, H + "page-1.html", listing([card("a_1", "Alpha"), card("b_2", "Beta")], next_link=False)),
+             row(1, H + "a_1/index.html", detail()), row(2, H + "page-1.html", listing([card("a_1", "Other")]))]
+    waves = [first, [row(2, H + "a_1/index.html", detail())], [row(1, H + "b_2/index.html", detail())]]
+    source, roots = os.path.join(scratch, "in"), [os.path.join(scratch, x) for x in ("one", "one", "two")]
+    for i, (wave, root) in enumerate(zip(waves, roots)):
+        if i == 2:
+            extract_stream.compact(spark, roots[0], root)
+            versions = spark.read.parquet(os.path.join(root, extract_stream.READINGS)).select("crawl_id", "version")
+            assert sorted(map(tuple, versions.distinct().collect())) == [(1, 0), (2, 1)]
+        spark.createDataFrame(wave, CATALOG_PAGES).coalesce(1).write.parquet(os.path.join(source, f"wave-{i}"))
+        extract_stream.start(spark, os.path.join(source, "*"), root, os.path.join(scratch, "ckpt")).awaitTermination()
+    got = sorted(tuple(r) for r in extract_stream.current_records(spark, roots[2]).collect())
+    assert len(got) == 3 and got == _batch_records(spark, sum(waves, []))
