@@ -25,9 +25,9 @@ from tokenizers import Tokenizer
 from quire.llm.arrow import cuts
 
 #: Words whose ids a worker remembers from slice to slice.
-CACHED_WORDS = 700_000
+CACHED_WORDS = 500_000
 #: Bytes of text whose words are looked up together.
-SLICE_BYTES = 12_000_000
+SLICE_BYTES = 8_000_000
 
 LAYOUT = {
     "parquet.writer.version": "v2",
