@@ -171,6 +171,12 @@ def _titled(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.drop_untitled(ops.normalize_prices(deduped))
 
 
+def _titled_money(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Position, category and converted money of the titled rows. Written once, since the means
+    and the rows that they fill both read them."""
+    return cut_lineage(_titled(spark, tables_dir).select("page_no", "card_pos", "category", *MONEY_COLUMNS))
+
+
 def category_means(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per category: rows and the mean of each converted money column."""
     return ops.category_means(_titled(spark, tables_dir)).select(
@@ -184,8 +190,7 @@ CATEGORY_MEANS_SQL = (f"WITH {q.imputed_cte()} SELECT category, rows, m_price AS
 
 def impute_category_means(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each titled, deduplicated row with missing money filled by its category mean."""
-    titled = _titled(spark, tables_dir)
-    return ops.impute_category_means(titled, count_col="filled").select(
+    return ops.impute_category_means(_titled_money(spark, tables_dir), count_col="filled").select(
         "page_no", "card_pos", "category", *MONEY_COLUMNS, "filled")
 
 
@@ -195,7 +200,7 @@ IMPUTE_CATEGORY_MEANS_SQL = (f"WITH {q.imputed_cte()} SELECT page_no, card_pos,
 
 def price_violation_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Both price-check flags of each imputed row."""
-    imputed = ops.imputed_records(_scraped(spark, tables_dir))
+    imputed = ops.impute_category_means(_titled_money(spark, tables_dir))
     return ops.flag_price_violations(imputed).select(
         "page_no", "card_pos", "net_violation", "list_violation")
 
@@ -206,7 +211,7 @@ PRICE_VIOLATION_FLAGS_SQL = (f"WITH {q.clean_cte()} SELECT page_no, card_pos, ne
 
 def count_price_repairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many rows each of the two price repairs changes."""
-    imputed = ops.imputed_records(_scraped(spark, tables_dir))
+    imputed = ops.impute_category_means(_titled_money(spark, tables_dir))
     return imputed.agg(F.count_if(ops.net_violation()).alias("net_repairs"),
                        F.count_if(ops.list_violation()).alias("list_repairs"))
 
@@ -253,7 +258,7 @@ CLEAN_CATALOG_SQL = (f"WITH {q.clean_cte()} SELECT page_no, card_pos, title, pri
 
 def money_for_storage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned money rounded to the stored two places, with values too large flagged."""
-    cleaned = ops.clean_records(_scraped(spark, tables_dir))
+    cleaned = ops.repair_prices(ops.impute_category_means(_titled_money(spark, tables_dir)))
     return ops.round_for_storage(cleaned.select("page_no", "card_pos", *MONEY_COLUMNS))
 
 
@@ -266,7 +271,7 @@ MONEY_FOR_STORAGE_SQL = (f"WITH {q.clean_cte()}, r AS (SELECT page_no, card_pos,
 
 def validate_staging_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every staging rule the cleaned batch would break, one row per row and rule."""
-    cleaned = ops.clean_records(_scraped(spark, tables_dir))
+    cleaned = ops.clean_records(_scraped(spark, tables_dir), materialize=True)
     return staging_rule_violations(cleaned, ("page_no", "card_pos")).select(
         "page_no", "card_pos", "rule")
 
@@ -286,8 +291,9 @@ VALIDATE_STAGING_BATCH_SQL = f"WITH {q.clean_cte()} {_rules_sql('page_no, card_p
 
 
 def staging_surrogate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Serial staging ids for the cleaned batch, continuing after the staged ids."""
-    cleaned = ops.clean_records(_scraped(spark, tables_dir)).select("page_no", "card_pos")
+    """Serial staging ids for the cleaned batch, continuing after the staged ids. Each titled row
+    becomes one cleaned row, so the values themselves are not needed."""
+    cleaned = _titled(spark, tables_dir).select("page_no", "card_pos")
     staged = read_table(spark, tables_dir, "raw_books").select("id")
     return continue_ids(cleaned, staged, ["page_no", "card_pos"]).select("page_no", "card_pos", "id")
 

@@ -199,18 +199,19 @@ def clean_records(records: DataFrame, usd_rate: float = USD_TO_GBP,
 
 def cleaning_counts(records: DataFrame, usd_rate: float = USD_TO_GBP,
                     tolerance: float = PRICE_TOLERANCE) -> DataFrame:
-    """One row: input rows, rows after dedup, clean rows and the two repair counts."""
-    flagged = clean_records(records, usd_rate, tolerance, with_flags=True)
-    before = records.agg(F.count(F.lit(1)).alias("rows_in"))
-    deduped = dedup_records(records).agg(F.count(F.lit(1)).alias("rows_deduped"))
-    after = flagged.agg(F.count(F.lit(1)).alias("rows_clean"),
-                        F.count_if("net_violation").alias("net_repairs"),
-                        F.count_if("list_violation").alias("list_repairs"))
-    return before.select(
-        "rows_in", deduped.scalar().alias("rows_deduped"),
-        after.select("rows_clean").scalar().alias("rows_clean"),
-        after.select("net_repairs").scalar().alias("net_repairs"),
-        after.select("list_repairs").scalar().alias("list_repairs"))
+    """One row: input rows, rows after dedup, clean rows and the two repair counts.
+
+    The input is read and deduplicated once; only what the counts need is written."""
+    deduped = cut_lineage(normalize_prices(dedup_records(records), usd_rate=usd_rate).select(
+        F.col("title").isNotNull().alias("titled"), "category", *MONEY_COLUMNS, "copies"))
+    after = impute_category_means(deduped.filter("titled")).agg(F.struct(
+        F.count(F.lit(1)).alias("rows_clean"),
+        F.count_if(net_violation(tolerance)).alias("net_repairs"),
+        F.count_if(list_violation(tolerance)).alias("list_repairs")).alias("after"))
+    return deduped.agg(F.coalesce(F.sum("copies"), F.lit(0)).alias("rows_in"),
+                       F.count(F.lit(1)).alias("rows_deduped")).select(
+        "rows_in", "rows_deduped", after.scalar().alias("after")).select(
+        "rows_in", "rows_deduped", "after.*")
 
 
 def round_for_storage(df: DataFrame, columns: tuple[str, ...] = MONEY_COLUMNS) -> DataFrame:

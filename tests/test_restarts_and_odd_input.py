@@ -110,6 +110,8 @@ def test_export_stopped_half_way_is_completed(spark, scratch, sf001):
                        extra={"driver": "org.apache.derby.jdbc.EmbeddedDriver"})
     staged = store.read_store_table(spark, root, "raw_books")
     staged.filter("id % 3 = 0").write.jdbc(db.url, "raw_books", properties=db.properties())
+    ids = jdbc.stored_ids(spark, db, "raw_books", 3, staged.count(), 5)
+    assert ids.rdd.getNumPartitions() == 5 and ids.count() == staged.filter("id % 3 = 0").count()
     loads.export_to_database(spark, root, db)
     sent = sorted(r[0] for r in jdbc.read_table(spark, db, "raw_books").select("id").collect())
     assert sent == sorted(r.id for r in staged.select("id").collect())
