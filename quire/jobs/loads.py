@@ -36,7 +36,7 @@ def create_tables_if_absent(spark: SparkSession, root: str) -> DataFrame:
 
 def load_staging(spark: SparkSession, tables_dir: str, root: str, load_ts=None) -> DataFrame:
     """Clean ``scraped_books`` of ``tables_dir`` and append it to the store's staging."""
-    cleaned = clean_records(read_table(spark, tables_dir, "scraped_books"))
+    cleaned = clean_records(read_table(spark, tables_dir, "scraped_books"), materialize=True)
     return etl.load_staging(spark, root, cleaned, load_ts)
 
 

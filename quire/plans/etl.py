@@ -62,11 +62,16 @@ def finish_open_loads(spark: SparkSession, root: str) -> None:
 
 # -- staging -----------------------------------------------------------------------------
 
+#: Order in which cleaned rows take staging ids. Hosts of one crawl repeat page numbers, so the
+#: links to book and picture, which name the host, decide between cards of equal position.
+STAGING_ORDER = ("page_no", "card_pos", "book_url", "book_thumbnail_url")
+
+
 def staging_rows(cleaned: DataFrame, existing: DataFrame, load_ts) -> DataFrame:
     """The rows a load appends: ids after the existing ones in (page_no, card_pos) order,
     money rounded to the stored decimals, one load time. Checkpointed, so the ids are
     fixed before anything is written."""
-    ranked = assign_dense_ids(cleaned, ["page_no", "card_pos"], max_id(existing))
+    ranked = assign_dense_ids(cleaned, list(STAGING_ORDER), max_id(existing))
     rows = ranked.withColumns({c: F.col(c).cast("decimal(10,2)") for c in MONEY_COLUMNS}) \
         .withColumn("created_at", wh.wall_clock(load_ts))
     return rows.select(*[F.col(f.name).cast(f.dataType) for f in RAW_BOOKS.fields])

@@ -30,6 +30,7 @@ from quire.operators.constraints import (assert_no_violations, check_foreign_key
                                          check_unique_all, staging_rule_violations)
 from quire.operators.keys import assign_dense_ids, max_id
 from quire.operators.pages import counting_pages, records as page_records
+from quire.plans.etl import STAGING_ORDER
 from quire.schemas import LOOKUPS, MONEY_COLUMNS, RAW_BOOKS, TABLES
 from quire.session import cut_lineage
 from quire.sources import store
@@ -84,7 +85,7 @@ def plan_crawls(pages: DataFrame, current: dict[str, DataFrame]) -> dict[str, Da
     failed = (staging_rule_violations(cleaned, ("crawl_id", "page_no", "card_pos"))
               .select("crawl_id").distinct())
     ok = cleaned.join(failed, "crawl_id", "left_anti").join(order, "crawl_id")
-    ranked = assign_dense_ids(ok, ["crawl_rank", "page_no", "card_pos"], max_id(current["raw_books"]))
+    ranked = assign_dense_ids(ok, ["crawl_rank", *STAGING_ORDER], max_id(current["raw_books"]))
     staged = (ranked.withColumns(
         {c: F.col(c).cast("decimal(10,2)") for c in MONEY_COLUMNS}).withColumn(
         "created_at", F.col("load_ts")))

@@ -46,6 +46,16 @@ def test_staging_ids_rounding_and_rejection(spark, scratch):
     assert len(_table(spark, root, "raw_books")) == 3
 
 
+def test_ids_of_equal_positions_do_not_depend_on_layout(spark, scratch):
+    """Two hosts of one crawl list different books at the same page and position."""
+    rows = spark.createDataFrame(
+        [(1, 1 + i % 2, f"T{i}", 1.0, 1, True, "Poetry", f"http://h{i}.example/b", None, "d", f"u{i}",
+          "Books", 1.0, 1.0, 0.0, 1, 0) for i in range(20)], CLEAN_RECORD)
+    found = [sorted((r.id, r.title) for r in etl.load_staging(
+        spark, os.path.join(scratch, f"wh{n}"), rows.repartition(n), T1).collect()) for n in (1, 3, 7)]
+    assert found[0] == found[1] == found[2]
+
+
 def test_rating_ids_follow_load_order(spark, scratch):
     root = os.path.join(scratch, "wh")
     staged = etl.load_staging(spark, root, _clean_rows(spark, [("A", "a", 3, 1.0), ("B", "b", 1, 1.0)]), T1)
