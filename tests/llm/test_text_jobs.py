@@ -8,6 +8,7 @@ import collections
 import hashlib
 import os
 import random
+import re
 import zlib
 
 import numpy as np
@@ -214,6 +215,21 @@ def test_text_statistics():
     assert quality_rules._count(text.encode())[:5] == (13, 14, 3, 1, 12)
 
 
+def test_text_statistics_equal_a_plain_version():
+    """Random texts of few words, symbols and all kinds of white space, so that lines and windows repeat."""
+    rng = random.Random(12)
+    parts = ["a", "b", "é#", "日本", "$|", "Q!", "\u00a0", " ", " ", " ", "\t", "\n", "\n", "\r", "\x0b", "\x1c"]
+    for _ in range(3000):
+        text = "".join(rng.choice(parts) for _ in range(rng.randint(0, 60)))
+        found = re.findall(r"[^\x20\x09-\x0D]+", text)
+        lines = [line for line in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
+        windows = [tuple(found[i:i + 3]) for i in range(len(found) - 2)]
+        repeated = {i + j for i, window in enumerate(windows) if windows.count(window) > 1 for j in range(3)}
+        assert quality_rules._count(text.encode())[:5] == (
+            len(found), sum(map(len, found)), len(re.findall(r"[#*$%&|<>]", text)),
+            len(lines) - len(set(lines)), len(repeated)), repr(text)
+
+
 def test_nearest_equal_brute_force(spark):
     rng = np.random.default_rng(2)
     vectors = rng.normal(size=(700, 16)).astype(np.float32)
