@@ -142,6 +142,13 @@ def test_mix_meets_targets(docs, rows):
         assert row.source_size == sizes[source] and row.taken <= 3 * row.size
     assert sum(target.values()) == pytest.approx(sum(sizes.values()))
     assert all(abs(taken[s] - target[s]) < 1 and target[s] <= 3 * sizes[s] for s in sizes)
+    cut = collections.Counter()  # every pass takes whole documents, but for the one where the target ends
+    for row in first:
+        if row.source_size:
+            passes = int(row.target) // row.source_size
+            assert passes * row.size <= row.taken <= (passes + 1) * row.size
+            cut[rows[row.doc_id][3]] += row.size > 0 and row.taken % row.size > 0
+    assert max(cut.values()) <= 1
 
 
 def test_mix_takes_documents_without_id(spark):
