@@ -12,6 +12,7 @@ bars, comments and footers, whose labels are known because the page was put toge
 from __future__ import annotations
 
 import random
+import re
 from html import escape
 from zlib import crc32
 
@@ -32,7 +33,8 @@ PADDED_BLOCKS = 60_000
 CONTAINERS = ("<article>{}</article>", "<main>{}</main>", "<main><article>{}</article></main>",
               '<div class="content">{}</div>', '<div id="content"><div class="post">{}</div></div>',
               '<article class="post entry">{}</article>', '<div class="article-body">{}</div>',
-              '<section class="main-content"><article>{}</article></section>')
+              '<section class="main-content"><article>{}</article></section>', "{}", "<div>{}</div>",
+              '<div class="{{any}}">{}</div>', '<div class="{{any}}"><div class="{{any}}">{}</div></div>')
 BEFORE = ('<nav><ul>{links}</ul></nav>', '<header><h1>{short}</h1></header>',
           '<header class="site-header"><p>{short}</p><nav>{links}</nav></header>',
           '<div class="ad">{line}</div>', '<div class="menu"><ul>{links}</ul></div>',
@@ -50,6 +52,16 @@ AFTER = ('<footer>&copy; {short} &middot; {line}</footer>', '<footer><p>{line}</
          '<div class="share">{links}</div>', '<div class="advert"><p>{line}</p></div>')
 INSIDE = ('<div class="ad">{line}</div>', '<aside>{line}</aside>', '<form><label>{short}</label></form>',
           '<div class="share">{links}</div>', '<figure class="advert"><p>{line}</p></figure>')
+#: Other names that sites give to the same parts, used in a share of the training pages.
+OTHER_NAMES = {
+    "ad": ("promo", "sponsored", "ads", "promotion"), "advert": ("promo", "sponsor", "advertisement"),
+    "comments": ("disqus", "responses", "replies", "discussion", "comment-list"),
+    "comment": ("reply", "response", "disqus-post"), "sidebar": ("side", "rail", "widget"),
+    "related": ("recommended", "more-stories", "read-next"), "newsletter": ("signup", "subscribe"),
+    "share": ("social", "share-bar"), "notice": ("alert", "message"), "menu": ("navigation", "nav-bar"),
+    "content": ("text", "page-content", "story"), "post": ("entry-content", "blog-post"),
+    "article-body": ("story-body", "post-body", "body-text"), "cookie-notice": ("consent", "gdpr"),
+}
 
 
 def compose_page(texts: list[str], rng: random.Random) -> tuple[list[Block], list[bool]]:
@@ -57,7 +69,8 @@ def compose_page(texts: list[str], rng: random.Random) -> tuple[list[Block], lis
     def fill(template: str) -> str:
         links = "".join(f'<li><a href="#">{_words(texts, rng, 1, 3)}</a></li>'
                         for _ in range(rng.randint(2, 8)))
-        return template.format(links=links, short=_words(texts, rng, 1, 5), line=_line(texts, rng))
+        return _renamed(template, rng).format(links=links, short=_words(texts, rng, 1, 5),
+                                              line=_line(texts, rng))
 
     body = []
     if rng.random() < 0.8:
@@ -66,23 +79,38 @@ def compose_page(texts: list[str], rng: random.Random) -> tuple[list[Block], lis
         kind = rng.random()
         text = MARK + (_words(texts, rng, 1, 6) if kind < 0.25 else _line(texts, rng))
         body.append(f"<h2>{text}</h2>" if kind < 0.05 else f"<ul><li>{text}</li></ul>" if kind > 0.95
-                    else f"<blockquote>{text}</blockquote>" if kind > 0.93 else f"<p>{text}</p>")
+                    else f"<blockquote>{text}</blockquote>" if kind > 0.93
+                    else f"<figure><figcaption>{text}</figcaption></figure>" if kind > 0.91
+                    else f"<table><tr><td>{text}</td><td>{text}</td></tr></table>" if kind > 0.89
+                    else f"<p>{text}</p>")
         if rng.random() < 0.04:
             body.append(fill(rng.choice(INSIDE)))
     before = [fill(x) for x in rng.sample(BEFORE, rng.randint(0, 4))]
     after = [fill(x) for x in rng.sample(AFTER, rng.randint(0, 5))]
     head = f"<head><title>{_words(texts, rng, 2, 12)}</title></head>" if rng.random() < 0.9 else ""
-    page = (f"<html>{head}<body>{''.join(before)}{rng.choice(CONTAINERS).format(''.join(body))}"
+    container = _renamed(rng.choice(CONTAINERS), rng)
+    container = container.replace("{{any}}", f"n{rng.randrange(10**6):x}".translate(LETTERS))
+    page = (f"<html>{head}<body>{''.join(before)}{container.format(''.join(body))}"
             f"{''.join(after)}</body></html>")
     blocks = read_blocks(page)
     return ([b._replace(text=b.text.removeprefix(MARK)) for b in blocks],
             [b.text.startswith(MARK) for b in blocks])
 
 
+#: Turns digits into letters, for names that say nothing about a part.
+LETTERS = str.maketrans("0123456789", "ghijklmopq")
 #: Stands before article text while a training page is composed.
 MARK = "\ue000"
 
 
+def _renamed(template: str, rng: random.Random) -> str:
+    """The template, in a third of all cases with other class names and ids."""
+    if rng.random() > 0.33:
+        return template
+    return re.sub(r'(class|id)="([^"]*)"', lambda found: '{}="{}"'.format(rng.choice(("class", "id")), " ".join(
+        rng.choice(OTHER_NAMES.get(name, (name,))) for name in found[2].split())), template)
+
+
 def _words(texts: list[str], rng: random.Random, least: int, most: int) -> str:
     words = rng.choice(texts).split()
     start = rng.randrange(len(words))

@@ -293,6 +293,34 @@ def test_main_text(spark):
     assert [b.text for b in read_blocks("a<!-- x -->b<br>c<div>d")] == ["ab c", "d"]
 
 
+#: Page layouts that no training page has; {m} stands for article text, {o} for other text.
+LAYOUTS = (
+    "<h1>{m}</h1><p>{m}</p><p>{m}</p>",
+    "<div class='entry'><h1>{m}</h1><p>{m}</p><div class='promo'>{o}</div><p>{m}</p></div>",
+    "<article><h1>{m}</h1><p>{m}</p></article><div class='disqus'><p>{o}</p><p>{o}</p></div>",
+    "<main><h1>{m}</h1><p>{m}</p></main><section id='responses'><div><p>{o}</p></div></section>",
+    "<article><p>{m}</p><figure><figcaption>{m}</figcaption></figure><p>{m}</p></article><footer>{o}</footer>",
+    "<div class='wrap'><h2>{m}</h2><p>{m}</p><table><tr><th>{m}</th><td>{m}</td></tr></table></div>",
+    "<div class='column'><p>{m}</p><p>{m}</p></div><div class='reader-comments'><p>{o}</p></div>",
+    "<div class='hentry'><p>{m}</p><aside class='sponsored-box'><p>{o}</p></aside><p>{m}</p></div>")
+
+
+def test_main_text_of_other_layouts(spark):
+    rng, pages, wanted = random.Random(8), [], {}
+    for i in range(10 * len(LAYOUTS)):
+        main, page = [], LAYOUTS[i % len(LAYOUTS)]
+        while "{" in page:
+            text = " ".join(words(rng, 40))
+            if page[page.index("{") + 1] == "m":
+                main.append(text)
+            page = page.replace(page[page.index("{"):page.index("}") + 1], text, 1)
+        pages.append((i, "u", f"<html><body>{page}</body></html>"))
+        wanted[i] = "\n".join(main)
+    found = page_text.extract_main_text(spark.createDataFrame(pages, "page_id long, url string, html string"))
+    right = [r.text == wanted[r.page_id] for r in found.collect()]
+    assert len(right) == len(pages) and np.mean(right) >= 0.9
+
+
 def test_training_texts_are_as_long_as_asked(spark, monkeypatch):
     drawn, train = [], page_text.train_labeller
     monkeypatch.setattr(page_text, "train_labeller", lambda texts: drawn.extend(texts) or train(["a b"], 1))
