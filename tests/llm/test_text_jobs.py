@@ -293,7 +293,8 @@ def test_main_text(spark):
     assert [b.text for b in read_blocks("a<!-- x -->b<br>c<div>d")] == ["ab c", "d"]
 
 
-#: Page layouts that no training page has; {m} stands for article text, {o} for other text.
+#: Hand-written page layouts, some with names that training pages use too; {m} stands for article text,
+#: {o} for other text.
 LAYOUTS = (
     "<h1>{m}</h1><p>{m}</p><p>{m}</p>",
     "<div class='entry'><h1>{m}</h1><p>{m}</p><div class='promo'>{o}</div><p>{m}</p></div>",
