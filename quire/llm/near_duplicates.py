@@ -6,15 +6,17 @@ they meet under one of the ``K - t + 1`` rarest pairs of each of them; the other
 lists are skipped. Pairs that meet are kept when their signatures agree often enough and
 are then confirmed on the full shingle sets.
 
-Short posting lists are written out as pairs. Documents that meet in long lists form
-families of copies; a family is compared block against block, each task returning no more
-links than it needs to hold the linked documents together. So neither the size of a group
-of copies nor a frequent phrase multiplies the rows that are shuffled.
+Short posting lists are written out as pairs. In a long list, documents whose signatures
+agree often enough form families; a frequent phrase alone joins none. A family is compared
+block against block, each task returning no more links than it needs to hold the linked
+documents together. So neither the size of a group of copies nor a frequent phrase
+multiplies the rows that are shuffled.
 """
 
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
@@ -30,6 +32,8 @@ from quire.session import cut_lineage
 SHORT_LIST = 16
 #: Shingles and documents in one block of a family, about.
 BLOCK_SHINGLES, BLOCK_DOCUMENTS = 500_000, 1_000
+#: Signatures in one block of a long list, about.
+BLOCK_SIGNATURES = 4_000
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80,
@@ -52,7 +56,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80,
     matches = least_matches(coordinates, percent / 100)
     postings = cut_lineage(_rare_postings(nodes, coordinates, coordinates - matches + 1))
     pairs = cut_lineage(_matching_pairs(postings, nodes, matches))
-    families = cut_lineage(_families(postings))
+    families = cut_lineage(_families(postings, nodes, matches))
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).union(
         families.select("node")).distinct()
     sets = cut_lineage(_full_sets(docs, nodes.join(wanted, "node", "left_semi"), width))
@@ -112,12 +116,29 @@ def _matching_pairs(postings: DataFrame, nodes: DataFrame, matches: int) -> Data
     return met.join(left, "a").join(right, "b").where(agreeing >= matches).select("a", "b")
 
 
-def _families(postings: DataFrame) -> DataFrame:
-    """Documents that meet in long lists, directly or through others."""
-    long_lists = postings.where(F.col("listed") > SHORT_LIST)
-    first = long_lists.groupBy("coordinate", "value").agg(F.min("node").alias("b"))
-    return connected_components(
-        long_lists.join(first, ["coordinate", "value"]).select(F.col("node").alias("a"), "b"))
+def _families(postings: DataFrame, nodes: DataFrame, matches: int) -> DataFrame:
+    """Documents that meet in long lists and whose signatures agree often enough, directly or
+    through others."""
+    blocks = F.ceil(F.col("listed") / BLOCK_SIGNATURES).cast("int")
+    met = _block_pairs(postings.where(F.col("listed") > SHORT_LIST).withColumn("blocks", blocks)
+                       .join(nodes.select("node", "signature"), "node"))
+
+    def link(group: pd.DataFrame) -> pd.DataFrame:
+        links = agreeing_links(group["node"].to_numpy(), np.stack(group["signature"]), matches)
+        return pd.DataFrame(links, columns=["a", "b"])
+
+    return connected_components(met.select("coordinate", "value", "low", "high", "node", "signature")
+                                .groupBy("coordinate", "value", "low", "high")
+                                .applyInPandas(link, "a long, b long"))
+
+
+def _block_pairs(members: DataFrame) -> DataFrame:
+    """Deal each ``node`` to one of its group's ``blocks`` and repeat it for every pair (``low``,
+    ``high``) of blocks that its own is part of."""
+    block = F.expr("cast(pmod(xxhash64(node), blocks) as int)")
+    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    return (members.withColumn("block", block).withColumn("other", other)
+            .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}))
 
 
 def _full_sets(docs: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
@@ -157,14 +178,13 @@ def _family_links(families: DataFrame, sets: DataFrame, percent: int) -> DataFra
     """Links that hold the similar documents of each family together. A family is cut into
     blocks of bounded size, and every pair of blocks is one group."""
     members = families.withColumnRenamed("component", "family").join(sets, "node")
-    sizes = members.groupBy("family").agg(
+    # Few families need more than one block, so their sizes go to every task.
+    large = members.groupBy("family").agg(
         F.ceil(F.greatest(F.sum("n_shingles") / BLOCK_SHINGLES, F.count("*") / BLOCK_DOCUMENTS))
-        .cast("int").alias("blocks"))
-    block = F.expr("cast(pmod(xxhash64(node), blocks) as int)")
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    grouped = (members.join(sizes, "family").withColumn("block", block).withColumn("other", other)
-               .select("family", F.least("block", "other").alias("low"),
-                       F.greatest("block", "other").alias("high"), "node", "shingles"))
+        .cast("int").alias("blocks")).where("blocks > 1")
+    grouped = _block_pairs(members.join(F.broadcast(large), "family", "left")
+                           .withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+                           ).select("family", "low", "high", "node", "shingles")
 
     def link(group: pd.DataFrame) -> pd.DataFrame:
         sets_here = [np.frombuffer(x, np.uint64) for x in group["shingles"]]
@@ -175,38 +195,44 @@ def _family_links(families: DataFrame, sets: DataFrame, percent: int) -> DataFra
 
 
 def spanning_links(nodes: np.ndarray, sets: list[np.ndarray], percent: int) -> np.ndarray:
-    """Links between similar sets, just enough to connect all that links connect.
-
-    The intersections of one set with all others come from a matrix over the shingles that
-    at least two sets share; it is built a few thousand shingles at a time."""
+    """Links between similar sets, just enough to connect all that links connect."""
     sizes = np.array([len(x) for x in sets], dtype=np.int64)
+    ends = np.cumsum(sizes)
+    values, shingles = np.unique(np.concatenate(sets), return_inverse=True)
     owner = np.repeat(np.arange(len(sets)), sizes)
-    _, column, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    place = np.cumsum(count > 1) - 1
-    shared = count[column] > 1
-    owner, column = owner[shared], place[column[shared]]
-    common = np.zeros((len(sets), len(sets)), dtype=np.float32)
-    order = np.argsort(column, kind="stable")
-    owner, column = owner[order], column[order]
-    step = 4096
-    for start in range(0, int(column[-1]) + 1 if len(column) else 0, step):
-        low, high = np.searchsorted(column, [start, start + step])
-        part = np.zeros((len(sets), step), dtype=np.float32)
-        part[owner[low:high], column[low:high] - start] = 1
-        common += part @ part.T
-    waiting = np.ones(len(sets), dtype=bool)
-    links = []
-    for first in range(len(sets)):
-        if not waiting[first]:
-            continue
-        waiting[first] = False
-        reached = [first]
-        while reached:
-            here = reached.pop()
-            both = common[here].astype(np.int64)
-            near = waiting & (100 * both >= percent * (sizes[here] + sizes - both))
-            found = np.flatnonzero(near)
-            waiting[found] = False
-            reached += found.tolist()
-            links += [(nodes[here], nodes[x]) for x in found]
-    return np.array(links, dtype=np.int64).reshape(-1, 2)
+    marked = np.zeros(len(values), dtype=bool)
+    left = {"owner": owner, "shingles": shingles, "sets": len(sets)}
+
+    def similar(here: int, waiting: np.ndarray) -> np.ndarray:
+        if 2 * len(waiting) < left["sets"]:  # most are linked by now: read past their shingles
+            stays = np.isin(left["owner"], waiting)
+            left.update(owner=left["owner"][stays], shingles=left["shingles"][stays], sets=len(waiting))
+        own = shingles[ends[here] - sizes[here]:ends[here]]
+        marked[own] = True
+        common = np.bincount(left["owner"][marked[left["shingles"]]], minlength=len(sets))[waiting]
+        marked[own] = False
+        return 100 * common >= percent * (sizes[here] + sizes[waiting] - common)
+
+    return _spanning(nodes, similar)
+
+
+def agreeing_links(nodes: np.ndarray, signatures: np.ndarray, matches: int) -> np.ndarray:
+    """Links between signatures that agree on ``matches`` coordinates, just enough to connect all
+    that links connect."""
+    return _spanning(nodes, lambda here, waiting: np.count_nonzero(
+        signatures[waiting] == signatures[here], axis=1) >= matches)
+
+
+def _spanning(nodes: np.ndarray, similar: Callable[[int, np.ndarray], np.ndarray]) -> np.ndarray:
+    """Follow links from place to place. ``similar`` says which of the places not reached yet are
+    linked with one; a place once reached is never looked for again."""
+    waiting, reached, links = np.arange(len(nodes)), [], [np.empty((0, 2), dtype=np.int64)]
+    while len(waiting):
+        if not reached:
+            reached, waiting = [waiting[0]], waiting[1:]
+        here = reached.pop()
+        near = similar(here, waiting)
+        found, waiting = waiting[near], waiting[~near]
+        reached += found.tolist()
+        links.append(np.column_stack([np.full(len(found), nodes[here]), nodes[found]]))
+    return np.concatenate(links)

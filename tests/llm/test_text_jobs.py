@@ -81,6 +81,15 @@ def test_near_duplicates_equal_brute_force(docs, rows, width, percent):
     assert sorted(map(tuple, found)) == [(i, len(sets[i]), group[i], group[i] == i) for i in sets]
 
 
+def test_a_frequent_phrase_joins_no_families(spark):
+    """Two groups of near copies share one value of their signatures, as a frequent phrase gives."""
+    signatures = [(i, [7] + [1000 * (i % 2) + place for place in range(1, 31)] + [5000 + i]) for i in range(40)]
+    nodes = spark.createDataFrame(signatures, "node long, signature array<int>")
+    postings = near_duplicates._rare_postings(nodes, 32, 32)
+    found = dict(map(tuple, near_duplicates._families(postings, nodes, 15).collect()))
+    assert found == {i: i % 2 for i in range(40)}
+
+
 def test_least_matches_misses_almost_no_link():
     matches = least_matches(32, 0.8)
     agreeing = np.random.default_rng(0).binomial(32, 0.8, 1_000_000)
