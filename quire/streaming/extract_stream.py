@@ -62,7 +62,20 @@ def _current(spark: SparkSession, root: str, name: str, crawls: list[int] | None
 
 
 def apply_batch(root: str, batch: DataFrame, batch_id: int) -> None:
-    """Fold one micro-batch of stored fetches into the record table under ``root``."""
+    """Fold one micro-batch of stored fetches into the record table under ``root``.
+
+    A stream's session turns adaptive execution off, as state needs fixed partitions. This stream
+    keeps none, and with it on, partitions follow the size of the batch."""
+    conf, setting = batch.sparkSession.conf, "spark.sql.adaptive.enabled"
+    before = conf.get(setting)
+    conf.set(setting, "true")
+    try:
+        _fold(root, batch, batch_id)
+    finally:
+        conf.set(setting, before)
+
+
+def _fold(root: str, batch: DataFrame, batch_id: int) -> None:
     spark = batch.sparkSession
     version = F.lit(batch_id).cast("long").alias("version")
     crawls = [row.crawl_id for row in batch.select("crawl_id").distinct().collect()]
@@ -70,17 +83,24 @@ def apply_batch(root: str, batch: DataFrame, batch_id: int) -> None:
     earlier = _current(spark, root, READINGS, crawls)
     if earlier is not None:
         readings = readings.unionByName(earlier.select(*readings.columns))
-    latest = ops.latest_readings(readings).persist()
-    counting = ops.counting_pages_from_readings(latest)
-    tables = {READINGS: latest,
-              RECORDS: ops.records_by_page(counting).select(*CRAWL_RECORDS.fieldNames(), "page_url"),
-              REJECTS: ops.rejects(counting)}
-    for name, rows in tables.items():
-        rows.select("*", version).write.mode("append").partitionBy("crawl_id", "version").parquet(
-            _path(root, name))
+    latest = ops.latest_readings(readings)
+    _write(latest.select("*", version), root, READINGS)
+    # Records and rejects are derived from the readings as stored, not from the pages again.
+    stored = StructType([*latest.schema.fields, StructField("version", LongType())])
+    written = spark.read.schema(stored).parquet(_path(root, READINGS)).filter(F.col("version") == batch_id)
+    counting = ops.counting_pages_from_readings(written)
+    records = ops.records_by_page(counting).select(*CRAWL_RECORDS.fieldNames(), "page_url")
+    _write(records.select("*", version), root, RECORDS)
+    _write(ops.rejects(counting).select("*", version), root, REJECTS)
     spark.createDataFrame([(crawl, batch_id) for crawl in crawls], "crawl_id long, version long").write.mode(
         "append").parquet(_path(root, VERSIONS))
-    latest.unpersist()
+
+
+def _write(rows: DataFrame, root: str, name: str) -> None:
+    """Append to a table by crawl and version. Rebalanced, a crawl's rows lie in few tasks, a large
+    crawl's in several; without it each task would write a file for every crawl."""
+    rows.hint("rebalance", "crawl_id").write.mode("append").partitionBy("crawl_id", "version").parquet(
+        _path(root, name))
 
 
 def compact(spark: SparkSession, root: str, new_root: str) -> None:

@@ -3,6 +3,7 @@ success brings them back; after every batch it equals the batch extraction so fa
 
 from __future__ import annotations
 
+import glob
 import os
 
 from quire.operators import pages as ops
@@ -83,3 +84,12 @@ def test_stream_carries_on_from_compacted_tables(spark, scratch):
         extract_stream.start(spark, os.path.join(source, "*"), root, os.path.join(scratch, "ckpt")).awaitTermination()
     got = sorted(tuple(r) for r in extract_stream.current_records(spark, roots[2]).collect())
     assert len(got) == 3 and got == _batch_records(spark, sum(waves, []))
+
+
+def test_a_batch_writes_few_files_per_crawl(spark, scratch):
+    rows = [row(crawl, f"http://shop.example/catalogue/b_{i}/index.html", detail())
+            for crawl in range(5) for i in range(40)]
+    extract_stream.apply_batch(scratch, spark.createDataFrame(rows, CATALOG_PAGES).repartition(4), 0)
+    files = glob.glob(os.path.join(scratch, extract_stream.READINGS, "crawl_id=*", "version=0", "*.parquet"))
+    assert len(files) == 5
+    assert spark.read.parquet(os.path.join(scratch, extract_stream.READINGS)).count() == 200
