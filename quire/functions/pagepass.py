@@ -4,7 +4,8 @@ Each Arrow batch of stored fetches goes in; the same rows come out with the key
 passed through untouched and two struct columns filled in: ``listing`` for listing
 pages and ``detail`` for detail pages, each only when the fetch succeeded (status 200).
 The HTML itself is not passed on, so what is shuffled afterwards is the compact reading
-of each page, not its markup.
+of each page, not its markup. A batch is read in slices, so the memory of a reader depends
+on neither the size of the table nor that of a batch.
 """
 
 from __future__ import annotations
@@ -36,6 +37,8 @@ DETAIL = StructType([
 
 # Input columns the pass needs besides the pass-through keys.
 HTML, URL, STATUS, KIND = "html", "url", "status", "kind"
+#: Bytes of markup read before their readings are handed on.
+SLICE_BYTES = 1_000_000
 
 
 def output_schema(keys: StructType) -> StructType:
@@ -44,6 +47,20 @@ def output_schema(keys: StructType) -> StructType:
                                            StructField("rejected_html", StringType())])
 
 
+def slices(batch):
+    """Parts of an Arrow batch with about ``SLICE_BYTES`` of markup; a longer page comes alone."""
+    import pyarrow.compute
+
+    start = total = 0
+    for row, size in enumerate(pyarrow.compute.binary_length(batch.column(HTML)).to_pylist()):
+        if row > start and total + (size or 0) > SLICE_BYTES:
+            yield batch.slice(start, row - start)
+            start, total = row, 0
+        total += size or 0
+    if start < batch.num_rows:
+        yield batch.slice(start)
+
+
 def read_pages(batches, key_names: list[str]):
     """Arrow batches of (keys..., html) to batches of (keys..., listing, detail)."""
     import pyarrow as pa
@@ -51,7 +68,7 @@ def read_pages(batches, key_names: list[str]):
 
     listing_type = to_arrow_type(LISTING)
     detail_type = to_arrow_type(DETAIL)
-    for batch in batches:
+    for batch in (part for whole in batches for part in slices(whole)):
         html = batch.column(HTML).to_pylist()
         urls = batch.column(URL).to_pylist()
         status = batch.column(STATUS).to_pylist()

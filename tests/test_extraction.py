@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 import pytest
 
-from quire.functions import markup
+from quire.functions import markup, pagepass
 from quire.operators import pages as ops
 from quire.plans import extract as plan
 from quire.schemas import CATALOG_PAGES
@@ -109,3 +110,17 @@ def test_summary_counts(spark, counting):
     assert (one.listing_pages, one.reachable_pages, one.cards, one.records) == (4, 2, 6, 3)
     assert (one.rejected_cards, one.rejected_details) == (2, 1)
     assert s[2].reachable_pages == 0 and s[2].records == 0
+
+
+def test_a_large_batch_is_read_in_slices():
+    """Each slice of about a megabyte is handed on before the next is read."""
+    long_page = detail(description="word " * 80_000)  # made up for the test
+    pages = [long_page] * 7 + [None, listing([card("a_1")])]
+    kinds = ["detail"] * 8 + ["listing"]
+    batch = pa.RecordBatch.from_pydict({
+        "url": [f"{H}{i}" for i in range(9)], "status": [200] * 7 + [404, 200], "kind": kinds, "html": pages})
+    parts = list(pagepass.read_pages([batch], ["url"]))
+    assert [part.num_rows for part in parts] == [2, 2, 2, 3]
+    rows = [row for part in parts for row in part.to_pylist()]
+    assert [r["url"] for r in rows] == batch.column("url").to_pylist()
+    assert [r["listing"]["cards"] if r["listing"] else None for r in rows] == [None] * 8 + [1]
